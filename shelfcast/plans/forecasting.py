@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators import features as feat
 from shelfcast.operators import forecast, metrics, pooled, split
 from shelfcast.operators._trees import BoostingParams, ForestParams
-from shelfcast.plans.panel import sales_panel
+from shelfcast.plans.panel import CALENDAR_COLUMNS_SQL, PANEL_CTE, SALE_SEASON_SQL_EXPR, sales_panel
 from shelfcast.session import run_dir
 from shelfcast.sources.tables import write_table
 
@@ -146,3 +146,74 @@ def backtest_job(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out_dir = out_dir or run_dir(spark, "backtest")
     _, m = write_backtest(sales_panel(spark, data_dir), out_dir)
     return metrics.report_order(m)
+
+
+# Reference SQL (DuckDB). FEATURE_CTE reads a relation named ``series`` (the
+# panel, or a daily grid) and defines ``feature_rows`` (all rows, nulls kept),
+# ``features`` (complete rows), ``split`` (with is_test) and ``naive``.
+
+def _full_window_stat(stat: str, n: int) -> str:
+    return f"CASE WHEN count(units_sold) OVER p{n} = {n} THEN {stat}(units_sold) OVER p{n} END"
+
+
+FEATURE_CTE = f"""feature_rows AS (
+    SELECT date, sku_id, category, units_sold,
+           CAST(lag(units_sold, 1) OVER s AS DOUBLE) AS lag_1,
+           CAST(lag(units_sold, 2) OVER s AS DOUBLE) AS lag_2,
+           CAST(lag(units_sold, 3) OVER s AS DOUBLE) AS lag_3,
+           CAST(lag(units_sold, 7) OVER s AS DOUBLE) AS lag_7,
+           CAST(lag(units_sold, 14) OVER s AS DOUBLE) AS lag_14,
+           {_full_window_stat("avg", 7)} AS roll_mean_7,
+           {_full_window_stat("stddev_samp", 7)} AS roll_std_7,
+           {_full_window_stat("avg", 14)} AS roll_mean_14,
+           {_full_window_stat("stddev_samp", 14)} AS roll_std_14,
+           {_full_window_stat("avg", 30)} AS roll_mean_30,
+           {_full_window_stat("stddev_samp", 30)} AS roll_std_30,
+           {CALENDAR_COLUMNS_SQL},
+           {SALE_SEASON_SQL_EXPR} AS is_sale_season
+    FROM series
+    WINDOW s AS (PARTITION BY sku_id ORDER BY date),
+           p7 AS (PARTITION BY sku_id ORDER BY date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING),
+           p14 AS (PARTITION BY sku_id ORDER BY date ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING),
+           p30 AS (PARTITION BY sku_id ORDER BY date ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING)),
+features AS (
+    SELECT * FROM feature_rows
+    WHERE COLUMNS(*) IS NOT NULL),
+split AS (
+    SELECT *, rn > n_rows - greatest(1, CAST(floor(n_rows * CAST(0.15 AS DOUBLE)) AS BIGINT)) AS is_test
+    FROM (SELECT *, CAST(count(*) OVER (PARTITION BY sku_id) AS BIGINT) AS n_rows,
+                 row_number() OVER (PARTITION BY sku_id ORDER BY date) AS rn
+          FROM features)),
+naive AS (
+    SELECT sku_id, date, 'Naive Baseline' AS model, CAST(units_sold AS DOUBLE) AS actual, lag_1 AS predicted
+    FROM split WHERE is_test),
+naive_metrics AS (
+    SELECT sku_id, model,
+           round_even(avg(abs(actual - predicted)) * 100, 0) / 100 AS mae,
+           round_even(sqrt(avg((actual - predicted) * (actual - predicted))) * 100, 0) / 100 AS rmse,
+           round_even(100.0 * avg(CASE WHEN actual <> 0 THEN abs((actual - predicted) / actual) END) * 100, 0) / 100 AS mape_pct
+    FROM naive GROUP BY sku_id, model)"""
+
+PANEL_FEATURES_PREFIX = f"WITH {PANEL_CTE},\nseries AS (SELECT * FROM panel),\n{FEATURE_CTE}\n"
+
+LAG_FEATURES_SQL = PANEL_FEATURES_PREFIX + "SELECT sku_id, date, units_sold, lag_1, lag_2, lag_3, lag_7, lag_14 FROM feature_rows"
+
+ROLLING_MEAN_SQL = PANEL_FEATURES_PREFIX + "SELECT sku_id, date, roll_mean_7, roll_mean_14, roll_mean_30 FROM feature_rows"
+
+ROLLING_STD_SQL = PANEL_FEATURES_PREFIX + "SELECT sku_id, date, roll_std_7, roll_std_14, roll_std_30 FROM feature_rows"
+
+FEATURE_TABLE_SQL = PANEL_FEATURES_PREFIX + "SELECT * FROM features"
+
+MODEL_INPUTS_SQL = PANEL_FEATURES_PREFIX + """SELECT sku_id, date, CAST(units_sold AS DOUBLE) AS target,
+       lag_1, lag_2, lag_3, lag_7, lag_14, roll_mean_7, roll_mean_14, roll_mean_30,
+       roll_std_7, roll_std_14, roll_std_30,
+       day_of_week, is_weekend, day_of_month, month, day_of_year, is_sale_season
+FROM features"""
+
+HOLDOUT_SPLIT_SQL = PANEL_FEATURES_PREFIX + "SELECT sku_id, date, is_test, n_rows FROM split"
+
+FEATURES_FOR_PERIOD_SQL = PANEL_FEATURES_PREFIX + "SELECT * FROM features WHERE date BETWEEN DATE '2025-01-01' AND DATE '2025-03-31'"
+
+NAIVE_FORECAST_SQL = PANEL_FEATURES_PREFIX + "SELECT * FROM naive"
+
+FORECAST_METRICS_SQL = PANEL_FEATURES_PREFIX + "SELECT * FROM naive_metrics"

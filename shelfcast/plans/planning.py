@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.policy import Policy
 from shelfcast.operators import explore, outside, plan
-from shelfcast.plans.panel import sales_panel
+from shelfcast.plans.panel import PANEL_CTE, sales_panel
 from shelfcast.session import run_dir
 from shelfcast.sources.tables import read_table, write_plan
 
@@ -83,3 +83,97 @@ def plan_from_outside_forecasts(
     """Plan whose demand uncertainty is an outside forecaster's measured RMSE."""
     scored = outside_forecast_metrics(spark, data_dir).where(F.col("model") == F.lit(model))
     return plan.inventory_plan(_stats(spark, data_dir), scored.select("sku_id", "rmse"), policy)
+
+
+# Reference SQL (DuckDB) of the planning queries.
+
+LATEST_ERRORS_CTE = """current_errors AS (
+    SELECT sku_id, model, mae, rmse, mape_pct, reported_at
+    FROM (SELECT *, row_number() OVER (
+              PARTITION BY sku_id, model
+              ORDER BY reported_at DESC, rmse DESC NULLS LAST, mae DESC NULLS LAST, mape_pct DESC NULLS LAST) AS rn
+          FROM reported_errors)
+    WHERE rn = 1)"""
+
+STATS_CTE = """stats AS (
+    SELECT sku_id, avg(units_sold) AS avg_units, stddev_samp(units_sold) AS std_units
+    FROM series GROUP BY sku_id)"""
+
+# Plan from ``stats`` and a relation ``model_rmse(sku_id, rmse)``.
+PLAN_CTE = """uncertainty AS (
+    SELECT s.sku_id, s.avg_units, s.std_units, m.sku_id IS NOT NULL AS from_model,
+           CASE WHEN m.sku_id IS NOT NULL THEN m.rmse ELSE s.std_units END AS sigma
+    FROM stats s LEFT JOIN model_rmse m ON m.sku_id = s.sku_id),
+quantities AS (
+    SELECT *, CAST(1.6448536269514715 AS DOUBLE) * sigma * sqrt(CAST(5 AS DOUBLE)) AS safety_stock,
+           avg_units * CAST(365 AS DOUBLE) AS annual_demand
+    FROM uncertainty),
+plan AS (
+    SELECT sku_id,
+           round_even(avg_units * 10, 0) / 10 AS avg_daily_demand,
+           round_even(sigma * 10, 0) / 10 AS forecast_rmse,
+           round_even(safety_stock, 0) AS safety_stock_units,
+           round_even(avg_units * CAST(5 AS DOUBLE) + safety_stock, 0) AS reorder_point_units,
+           round_even(CASE WHEN annual_demand >= 0 THEN sqrt(CAST(2 AS DOUBLE) * annual_demand * CAST(50 AS DOUBLE) / CAST(8 AS DOUBLE)) END, 0)
+               AS economic_order_qty_units,
+           CAST(0.95 AS DOUBLE) AS service_level_target,
+           CAST(5 AS INTEGER) AS lead_time_days
+    FROM quantities)"""
+
+PANEL_PLAN_PREFIX = f"""WITH {PANEL_CTE},
+series AS (SELECT * FROM panel),
+{STATS_CTE},
+{LATEST_ERRORS_CTE},
+model_rmse AS (SELECT sku_id, rmse FROM current_errors WHERE model = 'RandomForest'),
+{PLAN_CTE}
+"""
+
+LOAD_REPORTED_ERRORS_SQL = f"WITH {LATEST_ERRORS_CTE} SELECT * FROM current_errors"
+
+MODEL_ERRORS_FOR_SQL = f"""WITH {LATEST_ERRORS_CTE}
+SELECT sku_id, mae, rmse, mape_pct, reported_at FROM current_errors WHERE model = 'RandomForest'"""
+
+DEMAND_UNCERTAINTY_SQL = PANEL_PLAN_PREFIX + "SELECT sku_id, sigma, from_model FROM uncertainty"
+
+SAFETY_STOCK_SQL = PANEL_PLAN_PREFIX + "SELECT sku_id, sigma, safety_stock FROM quantities"
+
+REORDER_POINT_SQL = PANEL_PLAN_PREFIX + """SELECT sku_id, avg_units, safety_stock,
+       avg_units * CAST(5 AS DOUBLE) + safety_stock AS reorder_point FROM quantities"""
+
+EOQ_SQL = PANEL_PLAN_PREFIX + """SELECT sku_id, annual_demand,
+       CASE WHEN annual_demand >= 0 THEN sqrt(CAST(2 AS DOUBLE) * annual_demand * CAST(50 AS DOUBLE) / CAST(8 AS DOUBLE)) END AS eoq
+FROM quantities"""
+
+INVENTORY_PLAN_SQL = PANEL_PLAN_PREFIX + "SELECT * FROM plan"
+
+OUTSIDE_PAIRS_CTE = """current_forecasts AS (
+    SELECT sku_id, date, model, predicted, issued_at
+    FROM (SELECT sku_id, date, model, issued_at,
+                 CASE WHEN isnan(predicted) THEN NULL ELSE predicted END AS predicted,
+                 row_number() OVER (
+                     PARTITION BY sku_id, date, model
+                     ORDER BY issued_at DESC, CASE WHEN isnan(predicted) THEN NULL ELSE predicted END DESC NULLS LAST) AS rn
+          FROM outside_forecasts)
+    WHERE rn = 1),
+outside_pairs AS (
+    SELECT f.sku_id, f.date, f.model, CAST(p.units_sold AS DOUBLE) AS actual, f.predicted, f.issued_at
+    FROM current_forecasts f JOIN panel p ON p.sku_id = f.sku_id AND p.date = f.date),
+outside_scores AS (
+    SELECT sku_id, model, CAST(count(*) AS BIGINT) AS n_days,
+           round_even(avg(abs(actual - predicted)) * 100, 0) / 100 AS mae,
+           round_even(sqrt(avg((actual - predicted) * (actual - predicted))) * 100, 0) / 100 AS rmse,
+           round_even(100.0 * avg(CASE WHEN actual <> 0 THEN abs((actual - predicted) / actual) END) * 100, 0) / 100 AS mape_pct
+    FROM outside_pairs WHERE actual IS NOT NULL AND predicted IS NOT NULL
+    GROUP BY sku_id, model)"""
+
+OUTSIDE_FORECAST_VS_ACTUAL_SQL = f"WITH {PANEL_CTE},\n{OUTSIDE_PAIRS_CTE}\nSELECT * FROM outside_pairs"
+
+OUTSIDE_FORECAST_METRICS_SQL = f"WITH {PANEL_CTE},\n{OUTSIDE_PAIRS_CTE}\nSELECT * FROM outside_scores"
+
+PLAN_FROM_OUTSIDE_FORECASTS_SQL = f"""WITH {PANEL_CTE},
+series AS (SELECT * FROM panel),
+{STATS_CTE},
+{OUTSIDE_PAIRS_CTE},
+model_rmse AS (SELECT sku_id, rmse FROM outside_scores WHERE model = 'vendor_ml'),
+{PLAN_CTE}
+SELECT * FROM plan"""
