@@ -12,7 +12,7 @@ predictions. SKUs are fitted in parallel across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators import _trees
@@ -37,10 +37,21 @@ def naive_forecast(split: DataFrame) -> DataFrame:
     )
 
 
-def _fit_partitions(spark: SparkSession | None) -> int:
-    if spark is None:
-        return 0
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+# Per-SKU fits cost seconds of CPU each, so fitting tasks are sized by SKU
+# count, not bytes: about this many SKUs per task, within these bounds.
+SKUS_PER_FIT_TASK = 16
+MAX_FIT_TASKS = 50_000
+
+
+def fit_task_count(inputs: DataFrame) -> int:
+    """Number of fitting tasks for ``inputs``: its approximate SKU count over ``SKUS_PER_FIT_TASK``.
+
+    At least two tasks per core, so few large SKUs still spread over the cluster.
+    """
+    spark = inputs.sparkSession
+    skus = inputs.agg(F.approx_count_distinct("sku_id").alias("k")).first()["k"] or 0
+    floor = 2 * spark.sparkContext.defaultParallelism
+    return int(min(MAX_FIT_TASKS, max(floor, -(-skus // SKUS_PER_FIT_TASK))))
 
 
 def tree_forecasts(
@@ -53,20 +64,27 @@ def tree_forecasts(
     """Forest and boosted-tree predictions of every test row, fitted per SKU.
 
     ``split`` carries the model inputs, ``units_sold`` and ``is_test``. SKUs
-    without a training row get no tree rows. ``num_partitions`` spreads SKUs
-    over that many fitting tasks (default: ``spark.sql.shuffle.partitions``);
-    it is an explicit count so that adaptive execution does not merge the few
-    but CPU-heavy groups into one task. Pass 0 when ``split`` is already
-    partitioned by SKU for fitting.
+    without a training row get no tree rows.
+
+    Fitting is CPU-bound with little data per SKU, so the rows are first
+    spread over ``num_partitions`` tasks (default: ``fit_task_count``) by a
+    dedicated key. A fixed task count is never merged by adaptive execution,
+    and a key of its own keeps Spark from reusing an existing, coarser
+    ``sku_id`` partitioning that would put many SKUs into one task.
     """
     _trees.ship_to_executors()
-    cols = ["sku_id", "date", F.col("units_sold").cast("double").alias("target"), "is_test", *MODEL_FEATURES]
+    cols = [
+        "sku_id",
+        F.col("sku_id").alias("fit_key"),
+        "date",
+        F.col("units_sold").cast("double").alias("target"),
+        "is_test",
+        *MODEL_FEATURES,
+    ]
     inputs = split.select(*cols)
-    n = _fit_partitions(split.sparkSession) if num_partitions is None else num_partitions
-    if n:
-        inputs = inputs.repartition(n, "sku_id")
+    n = num_partitions or fit_task_count(split.select("sku_id"))
     fit = _trees.grouped_fit_function(forest, boosting, models, FOREST, BOOSTING)
-    return inputs.groupBy("sku_id").applyInPandas(fit, PREDICTION_SCHEMA)
+    return inputs.repartition(n, "fit_key").groupBy("fit_key").applyInPandas(fit, PREDICTION_SCHEMA)
 
 
 def stack_predictions(*frames: DataFrame) -> DataFrame:

@@ -17,20 +17,8 @@ PERIOD_START = dt.date(2025, 1, 1)
 PERIOD_END = dt.date(2025, 3, 31)
 
 
-def fitting_partitions(spark: SparkSession) -> int:
-    """Number of tasks the per-SKU model fitting is spread over."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
-def backtest_frame(series: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """Feature rows with ``is_test`` and ``n_rows``.
-
-    With ``num_partitions`` the series is hash-partitioned by SKU into that
-    many tasks first; the feature windows, the split and the per-SKU model
-    fitting then all reuse that one exchange.
-    """
-    if num_partitions:
-        series = series.repartition(num_partitions, "sku_id")
+def backtest_frame(series: DataFrame) -> DataFrame:
+    """Feature rows of ``series`` with ``is_test`` and ``n_rows``; one exchange on ``sku_id``."""
     return split.holdout_flags(feat.feature_table(series))
 
 
@@ -71,9 +59,7 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tree_query(spark: SparkSession, data_dir: str, models: tuple[str, ...]) -> DataFrame:
-    n = fitting_partitions(spark)
-    frame = backtest_frame(sales_panel(spark, data_dir), n)
-    return forecast.tree_forecasts(frame, models=models, num_partitions=0)
+    return forecast.tree_forecasts(backtest_frame(sales_panel(spark, data_dir)), models=models)
 
 
 def forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,11 +93,10 @@ def backtest(
     predictions, so later consumers never refit a model.
     """
     spark = series.sparkSession
-    n = num_partitions or fitting_partitions(spark)
-    frame = backtest_frame(series, n)
+    frame = backtest_frame(series)
     stacked = forecast.stack_predictions(
         forecast.naive_forecast(frame),
-        forecast.tree_forecasts(frame, forest, boosting, num_partitions=0),
+        forecast.tree_forecasts(frame, forest, boosting, num_partitions=num_partitions),
     )
     path = f"{out_dir}/predictions"
     write_table(stacked, path)
