@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from shelfcast.sources import schemas
 
@@ -44,18 +44,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
 
 def read_sales(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The daily sales feed (``date, sku_id, category, units_sold, recorded_at``)."""
-    df = read_with_schema(spark, path, schemas.DAILY_SALES, fmt)
-    return df
+    return read_with_schema(spark, path, schemas.DAILY_SALES, fmt)
 
 
 def read_metrics(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Saved model errors. CSV files use the published headers ``MAE, RMSE, MAPE_%``."""
     if fmt == "csv":
         csv_schema = StructType(
-            [
-                f if f.name not in schemas.METRICS_CSV_HEADERS else f.__class__(schemas.METRICS_CSV_HEADERS[f.name], f.dataType, True)
-                for f in schemas.METRICS.fields
-            ]
+            [StructField(schemas.METRICS_CSV_HEADERS.get(f.name, f.name), f.dataType, True) for f in schemas.METRICS.fields]
         )
         df = read_with_schema(spark, path, csv_schema, "csv")
         for col, header in schemas.METRICS_CSV_HEADERS.items():
@@ -86,7 +82,12 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+        (
+            writer.option("header", True)
+            .option("dateFormat", "yyyy-MM-dd")
+            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+            .csv(path)
+        )
     elif fmt == "parquet":
         writer.parquet(path)
     else:
