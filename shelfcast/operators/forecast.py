@@ -68,14 +68,15 @@ def tree_forecasts(
 
     Fitting is CPU-bound with little data per SKU, so the rows are first
     spread over ``num_partitions`` tasks (default: ``fit_task_count``) by a
-    dedicated key. A fixed task count is never merged by adaptive execution,
-    and a key of its own keeps Spark from reusing an existing, coarser
-    ``sku_id`` partitioning that would put many SKUs into one task.
+    hash of the SKU. A fixed task count is never merged by adaptive
+    execution, and a derived key keeps Spark from reusing an existing,
+    coarser ``sku_id`` partitioning that would put many SKUs into one task.
+    Groups are (key, SKU), so a hash collision never mixes two SKUs.
     """
     _trees.ship_to_executors()
     cols = [
         "sku_id",
-        F.col("sku_id").alias("fit_key"),
+        F.xxhash64("sku_id").alias("fit_key"),
         "date",
         F.col("units_sold").cast("double").alias("target"),
         "is_test",
@@ -84,7 +85,7 @@ def tree_forecasts(
     inputs = split.select(*cols)
     n = num_partitions or fit_task_count(split.select("sku_id"))
     fit = _trees.grouped_fit_function(forest, boosting, models, FOREST, BOOSTING)
-    return inputs.repartition(n, "fit_key").groupBy("fit_key").applyInPandas(fit, PREDICTION_SCHEMA)
+    return inputs.repartition(n, "fit_key").groupBy("fit_key", "sku_id").applyInPandas(fit, PREDICTION_SCHEMA)
 
 
 def stack_predictions(*frames: DataFrame) -> DataFrame:

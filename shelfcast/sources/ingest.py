@@ -153,7 +153,7 @@ def merge_sales_batch(spark: SparkSession, table: str, batch: DataFrame, staging
         & _same("recorded_at", "_old_recorded_at")
     )
     staged = compared.select(*PANEL_COLUMNS, (~unchanged).alias("changed"))
-    _write_partitioned(staged, staging, F.col("date"))
+    staged.write.mode("overwrite").parquet(staging)
     staged_back = spark.read.parquet(staging)
     _write_partitioned(staged_back.select(*PANEL_COLUMNS), table, F.col("date"), mode_dynamic=True)
     return staged_back.select(*PANEL_COLUMNS, "changed")

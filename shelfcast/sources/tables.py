@@ -114,5 +114,17 @@ def write_plan(plan: DataFrame, path: str, fmt: str = "parquet", single_file: bo
 
 
 def timestamp_micros(col) -> "F.Column":
-    """Microseconds since 1970-01-01 of a zone-less timestamp, without any time-zone shift."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col)
+    """Microseconds since 1970-01-01 of a zone-less timestamp.
+
+    Built from the date and clock parts, which never involve a time zone, so
+    the value does not depend on the session time zone (a cast to a zoned
+    timestamp would map two local times of a daylight-saving gap to one instant).
+    """
+    day = F.unix_date(F.to_date(col)).cast("bigint")
+    seconds = F.date_part(F.lit("SECOND"), col)
+    return (
+        day * F.lit(86_400_000_000)
+        + F.hour(col).cast("bigint") * F.lit(3_600_000_000)
+        + F.minute(col).cast("bigint") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("bigint")
+    )

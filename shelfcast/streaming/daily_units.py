@@ -64,7 +64,7 @@ def merge_line_batch(spark: SparkSession, lines_table: str, totals_table: str, b
     current = spark.read.schema(LINES_SCHEMA).parquet(lines_table).join(days, on=DAY, how="left_semi")
     merged = current.unionByName(incoming).distinct()
     staged_path = f"{staging}/lines"
-    _overwrite_days(merged, staged_path)
+    merged.write.mode("overwrite").parquet(staged_path)
     staged = spark.read.schema(LINES_SCHEMA).parquet(staged_path)
     _overwrite_days(staged, lines_table)
     totals = staged.groupBy("sku_id", "date").agg(
