@@ -34,8 +34,8 @@ def repeated_error_keys(errors: DataFrame) -> DataFrame:
     return (
         errors.groupBy("sku_id", "model")
         .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct(F.struct("mae", "rmse", "mape_pct", "reported_at")).alias("n_versions"),
+            F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+            F.count_distinct(F.struct("mae", "rmse", "mape_pct", "reported_at")).cast("bigint").alias("n_versions"),
         )
         .where(F.col("n_rows") > 1)
     )

@@ -177,3 +177,7 @@ series AS (SELECT * FROM panel),
 model_rmse AS (SELECT sku_id, rmse FROM outside_scores WHERE model = 'vendor_ml'),
 {PLAN_CTE}
 SELECT * FROM plan"""
+
+REPORTED_ERROR_REPEATS_SQL = """SELECT sku_id, model, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(DISTINCT (mae, rmse, mape_pct, reported_at)) AS BIGINT) AS n_versions
+FROM reported_errors GROUP BY sku_id, model HAVING count(*) > 1"""
