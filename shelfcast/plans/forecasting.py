@@ -11,7 +11,7 @@ from shelfcast.operators import forecast, metrics, pooled, split
 from shelfcast.operators._trees import BoostingParams, ForestParams
 from shelfcast.plans.panel import CALENDAR_COLUMNS_SQL, PANEL_CTE, SALE_SEASON_SQL_EXPR, sales_panel
 from shelfcast.session import run_dir
-from shelfcast.sources.tables import write_table
+from shelfcast.sources.tables import write_and_read, write_table
 
 PERIOD_START = dt.date(2025, 1, 1)
 PERIOD_END = dt.date(2025, 3, 31)
@@ -89,11 +89,12 @@ def backtest(
 ) -> tuple[DataFrame, DataFrame]:
     """Fit all three models per SKU once and write their stacked predictions.
 
-    Returns ``(predictions, metrics)``, both read back from the written
-    predictions, so later consumers never refit a model.
+    The feature rows are written once and read by both the naive and the tree
+    branch. Returns ``(predictions, metrics)``, both read back from the
+    written predictions, so later consumers never refit a model.
     """
     spark = series.sparkSession
-    frame = backtest_frame(series)
+    frame = write_and_read(backtest_frame(series), f"{out_dir}/backtest_frame")
     stacked = forecast.stack_predictions(
         forecast.naive_forecast(frame),
         forecast.tree_forecasts(frame, forest, boosting, num_partitions=num_partitions),

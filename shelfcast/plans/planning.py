@@ -9,7 +9,7 @@ from shelfcast.functions.policy import Policy
 from shelfcast.operators import explore, outside, plan
 from shelfcast.plans.panel import PANEL_CTE, sales_panel
 from shelfcast.session import run_dir
-from shelfcast.sources.tables import read_table, write_plan
+from shelfcast.sources.tables import read_table, write_and_read, write_plan
 
 OUTSIDE_PLAN_MODEL = "vendor_ml"
 
@@ -80,9 +80,15 @@ def outside_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_from_outside_forecasts(
     spark: SparkSession, data_dir: str, model: str = OUTSIDE_PLAN_MODEL, policy: Policy = Policy()
 ) -> DataFrame:
-    """Plan whose demand uncertainty is an outside forecaster's measured RMSE."""
-    scored = outside_forecast_metrics(spark, data_dir).where(F.col("model") == F.lit(model))
-    return plan.inventory_plan(_stats(spark, data_dir), scored.select("sku_id", "rmse"), policy)
+    """Plan whose demand uncertainty is an outside forecaster's measured RMSE.
+
+    The panel feeds both the demand statistics and the forecast pairing, so
+    it is written once under a run folder.
+    """
+    series = write_and_read(sales_panel(spark, data_dir), f"{run_dir(spark, 'outside-plan')}/sales_panel")
+    pairs = outside.outside_vs_actual(read_table(spark, data_dir, "outside_forecasts"), series)
+    scored = outside.outside_metrics(pairs).where(F.col("model") == F.lit(model))
+    return plan.inventory_plan(explore.demand_stats(series), scored.select("sku_id", "rmse"), policy)
 
 
 # Reference SQL (DuckDB) of the planning queries.

@@ -128,3 +128,13 @@ def timestamp_micros(col) -> "F.Column":
         + F.minute(col).cast("bigint") * F.lit(60_000_000)
         + (seconds * F.lit(1_000_000)).cast("bigint")
     )
+
+
+def write_and_read(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once to ``path`` and return it read back.
+
+    Used where one intermediate feeds several branches of a job: the branches
+    then read a table instead of each recomputing (and rescanning) its lineage.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
