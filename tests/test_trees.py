@@ -146,3 +146,29 @@ def test_tree_fitting_is_one_python_stage(spark):
     plan = forecast.tree_forecasts(frame, T.ForestParams(n_trees=2), T.BoostingParams(n_stages=2), num_partitions=4)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FlatMapGroupsInPandas") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_pooled_models_keep_their_laws(spark):
+    from pyspark.sql import functions as F
+
+    from shelfcast.operators import pooled
+
+    frame = split.holdout_flags(features.feature_table(_weekly_sales(spark)))
+    train = frame.where(~F.col("is_test"))
+    lo, hi, std = train.agg(F.min("units_sold"), F.max("units_sold"), F.stddev_pop("units_sold")).first()
+    forest = pooled.pooled_forest_forecast(frame, T.ForestParams(n_trees=10, max_depth=5))
+    assert forest.count() == frame.where("is_test").count()
+    assert forest.where((F.col("predicted") < lo) | (F.col("predicted") > hi)).count() == 0
+    assert {r["model"] for r in forest.select("model").distinct().collect()} == {pooled.POOLED_FOREST}
+    # Pooled boosting: training RMSE at most the training targets' standard deviation.
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GBTRegressor
+
+    design = VectorAssembler(inputCols=features.MODEL_FEATURES, outputCol="features").transform(
+        train.withColumn("target", F.col("units_sold").cast("double"))
+    )
+    model = GBTRegressor(featuresCol="features", labelCol="target", maxIter=20, maxDepth=3, stepSize=0.05, seed=42).fit(design)
+    rmse = model.transform(design).agg(F.sqrt(F.avg((F.col("prediction") - F.col("target")) ** 2))).first()[0]
+    assert rmse <= std
+    boosted = pooled.pooled_boosted_forecast(frame, T.BoostingParams(n_stages=20))
+    assert boosted.count() == frame.where("is_test").count()
