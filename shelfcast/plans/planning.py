@@ -66,7 +66,7 @@ def inventory_plan_job(
     result = plan.inventory_plan(_stats(spark, data_dir), plan.model_errors_for(current, plan.PLAN_MODEL), policy)
     path = f"{out_dir}/inventory_plan"
     write_plan(result.orderBy("sku_id"), path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).orderBy("sku_id")
 
 
 def outside_forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,8 @@ def read_with_schema(spark: SparkSession, path: str, schema: StructType, fmt: st
         return (
             reader.option("header", True)
             .option("mode", "FAILFAST")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("dateFormat", "yyyy-MM-dd")
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
             .csv(path)
@@ -72,7 +74,8 @@ def write_table(
     partition_by: list[str] | None = None,
     single_file: bool = False,
 ) -> None:
-    """Overwrite ``path`` with ``df``. CSV gets a header row and ISO dates.
+    """Overwrite ``path`` with ``df``. CSV gets a header row and ISO dates, and keeps
+    leading and trailing spaces of strings (Spark's CSV writer trims them by default).
 
     ``single_file`` coalesces to one task and is meant for small reports only.
     """
@@ -86,6 +89,8 @@ def write_table(
             writer.option("header", True)
             .option("dateFormat", "yyyy-MM-dd")
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
         )
     elif fmt == "parquet":

@@ -19,7 +19,7 @@ def scratch():
 
 @pytest.mark.parametrize("fmt", ["csv", "parquet"])
 def test_sales_round_trip(spark, scratch, fmt):
-    rows = sales_rows("S", dt.date(2024, 1, 1), [1, None, 3], "Home & Kitchen") + sales_rows("T", dt.date(2024, 2, 29), [0], None)
+    rows = sales_rows("S", dt.date(2024, 1, 1), [1, None, 3], "Home & Kitchen ") + sales_rows("T", dt.date(2024, 2, 29), [0], None)
     df = sales_df(spark, rows)
     path = os.path.join(scratch, f"sales.{fmt}")
     tables.write_sales(df, path, fmt)
