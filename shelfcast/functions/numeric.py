@@ -15,3 +15,24 @@ def round_half_even(x, decimals: int = 0) -> Column:
         return F.rint(x)
     scale = float(10**decimals)
     return F.rint(x * F.lit(scale)) / F.lit(scale)
+
+
+def sample_std_from_sums(n, total, total_sq) -> Column:
+    """Sample standard deviation from a count and exact integer sums of values and squares.
+
+    ``sqrt((n * sum(x^2) - sum(x)^2) / (n * (n - 1)))``. For integer data
+    the numerator is exact, so the result is rounded once per operation and
+    is the same whatever the row order or partitioning (a running-moment
+    aggregate merges partial states in partition order). Null for fewer than
+    two values.
+    """
+    n = F.col(n) if isinstance(n, str) else n
+    num = (n * total_sq - total * total).cast("double")
+    den = (n * (n - F.lit(1))).cast("double")
+    return F.when(n >= 2, F.sqrt(num / den))
+
+
+def integer_sample_std(x) -> Column:
+    """Aggregate: sample standard deviation of an integer column (see ``sample_std_from_sums``)."""
+    x = F.col(x) if isinstance(x, str) else x
+    return sample_std_from_sums(F.count(x), F.sum(x), F.sum(x * x))

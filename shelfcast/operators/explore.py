@@ -17,7 +17,7 @@ from shelfcast.functions.calendar import (
     month,
     promo_strength,
 )
-from shelfcast.functions.numeric import round_half_even
+from shelfcast.functions.numeric import integer_sample_std, round_half_even
 
 TREND_WINDOW = 7
 
@@ -67,7 +67,7 @@ def category_summary(panel: DataFrame) -> DataFrame:
         .groupBy("category")
         .agg(
             round_half_even(F.avg("units_sold"), 1).alias("avg_daily_units"),
-            round_half_even(F.stddev_samp("units_sold"), 1).alias("std_dev"),
+            round_half_even(integer_sample_std("units_sold"), 1).alias("std_dev"),
             F.coalesce(F.sum("units_sold"), F.lit(0)).cast("bigint").alias("total_units_2yr"),
         )
     )
@@ -77,7 +77,7 @@ def demand_stats(panel: DataFrame) -> DataFrame:
     """Per SKU mean, sample deviation and count of non-null daily units over its whole history."""
     return panel.groupBy("sku_id").agg(
         F.avg("units_sold").alias("avg_units"),
-        F.stddev_samp("units_sold").alias("std_units"),
+        integer_sample_std("units_sold").alias("std_units"),
         F.count("units_sold").cast("bigint").alias("n_values"),
     )
 

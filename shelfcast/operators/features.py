@@ -4,7 +4,8 @@ A series is a SKU's rows in date order, and every offset counts rows, not
 days. Rolling statistics look at the ``n`` rows before the current one (the
 current row excluded, so the target never leaks into its own features) and
 are defined only when all ``n`` values exist and are non-null: Spark would
-otherwise average a partial frame.
+otherwise average a partial frame. Deviations come from exact integer sums
+(see ``functions.numeric.sample_std_from_sums``).
 
 All window columns share one ``partitionBy('sku_id').orderBy('date')``
 specification, so Spark plans them as a single exchange, sort and window.
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shelfcast.functions.calendar import CALENDAR_FEATURES, calendar_columns
+from shelfcast.functions.numeric import sample_std_from_sums
 
 LAGS = (1, 2, 3, 7, 14)
 WINDOWS = (7, 14, 30)
@@ -59,11 +61,13 @@ def rolling_mean_columns(units: str = "units_sold", windows=WINDOWS) -> list[Col
 
 
 def rolling_std_columns(units: str = "units_sold", windows=WINDOWS) -> list[Column]:
+    """Sample deviation of the previous n rows, from exact integer sums over the frame."""
     cols = []
     for n in windows:
         f = _full_frame(n)
         u = F.col(units)
-        cols.append(F.when(F.count(u).over(f) == n, F.stddev_samp(u).over(f)).alias(f"roll_std_{n}"))
+        std = sample_std_from_sums(F.lit(n).cast("bigint"), F.sum(u).over(f), F.sum(u * u).over(f))
+        cols.append(F.when(F.count(u).over(f) == n, std).alias(f"roll_std_{n}"))
     return cols
 
 

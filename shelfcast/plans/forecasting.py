@@ -139,7 +139,11 @@ def backtest_job(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 # ``features`` (complete rows), ``split`` (with is_test) and ``naive``.
 
 def _full_window_stat(stat: str, n: int) -> str:
-    return f"CASE WHEN count(units_sold) OVER p{n} = {n} THEN {stat}(units_sold) OVER p{n} END"
+    if stat == "stddev_samp":
+        value = f"sqrt(CAST({n} * sum(units_sold * units_sold) OVER p{n} - sum(units_sold) OVER p{n} * sum(units_sold) OVER p{n} AS DOUBLE) / CAST({n * (n - 1)} AS DOUBLE))"
+    else:
+        value = f"{stat}(units_sold) OVER p{n}"
+    return f"CASE WHEN count(units_sold) OVER p{n} = {n} THEN {value} END"
 
 
 FEATURE_CTE = f"""feature_rows AS (

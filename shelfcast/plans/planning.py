@@ -102,7 +102,7 @@ LATEST_ERRORS_CTE = """current_errors AS (
     WHERE rn = 1)"""
 
 STATS_CTE = """stats AS (
-    SELECT sku_id, avg(units_sold) AS avg_units, stddev_samp(units_sold) AS std_units
+    SELECT sku_id, avg(units_sold) AS avg_units, CASE WHEN count(units_sold) >= 2 THEN sqrt(CAST(count(units_sold) * sum(units_sold * units_sold) - sum(units_sold) * sum(units_sold) AS DOUBLE) / CAST(count(units_sold) * (count(units_sold) - 1) AS DOUBLE)) END AS std_units
     FROM series GROUP BY sku_id)"""
 
 # Plan from ``stats`` and a relation ``model_rmse(sku_id, rmse)``.
