@@ -6,12 +6,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.functions.policy import Policy
+from shelfcast.operators import explore, forecast, metrics, plan, pooled, split
 from shelfcast.operators import features as feat
-from shelfcast.operators import forecast, metrics, pooled, split
 from shelfcast.operators._trees import BoostingParams, ForestParams
 from shelfcast.plans.panel import CALENDAR_COLUMNS_SQL, PANEL_CTE, SALE_SEASON_SQL_EXPR, sales_panel
+from shelfcast.plans.planning import PLAN_CTE, STATS_CTE
 from shelfcast.session import run_dir
-from shelfcast.sources.tables import write_and_read, write_table
+from shelfcast.sources.tables import write_and_read, write_plan, write_table
 
 PERIOD_START = dt.date(2025, 1, 1)
 PERIOD_END = dt.date(2025, 3, 31)
@@ -134,6 +136,40 @@ def backtest_job(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return metrics.report_order(m)
 
 
+BACKTEST_MODELS = (forecast.NAIVE, forecast.FOREST, forecast.BOOSTING)
+
+
+def plan_from_backtest_model(
+    spark: SparkSession,
+    data_dir: str,
+    model: str = forecast.FOREST,
+    out_dir: str | None = None,
+    policy: Policy = Policy(),
+) -> DataFrame:
+    """Plan whose demand uncertainty is one backtest model's RMSE on the panel.
+
+    Only the chosen model is fitted (none for the naive baseline), so plans
+    of different models can be compared without fitting all three each time.
+    The panel feeds both the demand statistics and the backtest and is
+    written once; the plan is written ordered by SKU and returned.
+    """
+    if model not in BACKTEST_MODELS:
+        raise ValueError(f"model must be one of {BACKTEST_MODELS}, got {model!r}")
+    out_dir = out_dir or run_dir(spark, "model-plan")
+    series = write_and_read(sales_panel(spark, data_dir), f"{out_dir}/sales_panel")
+    frame = write_and_read(backtest_frame(series), f"{out_dir}/backtest_frame")
+    if model == forecast.NAIVE:
+        predictions = forecast.naive_forecast(frame)
+    else:
+        predictions = forecast.tree_forecasts(frame, models=(model,))
+    predictions = write_and_read(predictions, f"{out_dir}/predictions")
+    errors = metrics.forecast_metrics(predictions).select("sku_id", "rmse")
+    result = plan.inventory_plan(explore.demand_stats(series), errors, policy)
+    path = f"{out_dir}/inventory_plan"
+    write_plan(result.orderBy("sku_id"), path)
+    return spark.read.parquet(path).orderBy("sku_id")
+
+
 # Reference SQL (DuckDB). FEATURE_CTE reads a relation named ``series`` (the
 # panel, or a daily grid) and defines ``feature_rows`` (all rows, nulls kept),
 # ``features`` (complete rows), ``split`` (with is_test) and ``naive``.
@@ -207,3 +243,10 @@ FEATURES_FOR_PERIOD_SQL = PANEL_FEATURES_PREFIX + "SELECT * FROM features WHERE
 NAIVE_FORECAST_SQL = PANEL_FEATURES_PREFIX + "SELECT * FROM naive"
 
 FORECAST_METRICS_SQL = PANEL_FEATURES_PREFIX + "SELECT * FROM naive_metrics"
+
+# The plan of ``plan_from_backtest_model`` with the naive baseline's RMSE.
+NAIVE_MODEL_PLAN_SQL = PANEL_FEATURES_PREFIX + f""",
+{STATS_CTE},
+model_rmse AS (SELECT sku_id, rmse FROM naive_metrics),
+{PLAN_CTE}
+SELECT * FROM plan"""

@@ -98,6 +98,17 @@ def clean_order_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def quarantined_order_lines(lines: DataFrame) -> DataFrame:
+    """Rows without a quantity, which cannot count towards daily units; identical copies kept once.
+
+    A line whose other copies carry a quantity is still clean; only the copy
+    without one is set aside here, so the quarantine shows every row ingestion
+    did not use. The copy removal is an aggregate on all columns, combined
+    map-side.
+    """
+    return lines.where(F.col("quantity").isNull()).dropDuplicates()
+
+
 def ingest_order_line_files(
     spark: SparkSession, source: str, out_dir: str, fmt: str = "parquet"
 ) -> tuple[DataFrame, DataFrame]:
@@ -109,7 +120,7 @@ def ingest_order_line_files(
     clean_path = f"{out_dir}/order_lines_clean"
     quarantine_path = f"{out_dir}/order_lines_quarantine"
     _write_partitioned(clean_order_lines(lines), clean_path, F.to_date("sold_at"))
-    lines.where(F.col("quantity").isNull()).dropDuplicates().write.mode("overwrite").parquet(quarantine_path)
+    quarantined_order_lines(lines).write.mode("overwrite").parquet(quarantine_path)
     return read_partitioned(spark, clean_path, ORDER_LINE_COLUMNS), spark.read.parquet(quarantine_path)
 
 
@@ -120,6 +131,20 @@ def ingest_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     return clean
 
 
+def order_line_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The quarantine table written by the order-line ingestion of ``data_dir``."""
+    out_dir = out_dir or run_dir(spark, "ingest-lines")
+    _, quarantine = ingest_order_line_files(spark, table_path(data_dir, "order_lines"), out_dir)
+    return quarantine
+
+
+def sales_feed_load_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The load report written by the daily-sales ingestion of ``data_dir``."""
+    out_dir = out_dir or run_dir(spark, "ingest-sales")
+    _, report = ingest_daily_sales_files(spark, table_path(data_dir, "daily_sales"), out_dir)
+    return report
+
+
 def _same(a: str, b: str):
     return F.col(a).eqNullSafe(F.col(b))
 
@@ -180,3 +205,12 @@ INGEST_ORDER_LINES_SQL = """SELECT line_id, order_id, sku_id, sold_at, quantity,
 FROM (SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY ingested_at DESC, quantity DESC) AS rn
       FROM order_lines WHERE quantity IS NOT NULL)
 WHERE rn = 1"""
+
+# Distinct order-line rows without a quantity.
+ORDER_LINE_QUARANTINE_SQL = "SELECT DISTINCT * FROM order_lines WHERE quantity IS NULL"
+
+# One row: raw rows, SKU-days delivered more than once, rows with null units.
+SALES_FEED_REPORT_SQL = """SELECT CAST(count(*) AS BIGINT) AS n_rows,
+       CAST((SELECT count(*) FROM (SELECT 1 FROM daily_sales GROUP BY sku_id, date HAVING count(*) > 1)) AS BIGINT) AS n_repeated_keys,
+       CAST(count(*) - count(units_sold) AS BIGINT) AS n_null_units
+FROM daily_sales"""

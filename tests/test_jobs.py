@@ -96,3 +96,23 @@ def test_run_all_plan_laws(spark, data_root, out_dir):
         assert spark.read.parquet(f"{out_dir}/{name}").count() > 0
     metrics = spark.read.parquet(f"{out_dir}/metrics")
     assert metrics.columns == ["sku_id", "model", "mae", "rmse", "mape_pct"]
+
+
+def test_plan_from_backtest_model_fits_only_the_chosen_model(spark, data_root, out_dir):
+    d = os.path.join(data_root, "sf0.001")
+    plan = forecasting.plan_from_backtest_model(spark, d, model=forecast.BOOSTING, out_dir=out_dir)
+    predictions = spark.read.parquet(f"{out_dir}/predictions")
+    assert {r["model"] for r in predictions.select("model").distinct().collect()} == {forecast.BOOSTING}
+    stats = spark.read.parquet(f"{out_dir}/sales_panel").select("sku_id").distinct()
+    assert sorted(r["sku_id"] for r in plan.collect()) == sorted(r["sku_id"] for r in stats.collect())
+    scored = predictions.groupBy("sku_id").agg(
+        F.sqrt(F.avg((F.col("actual") - F.col("predicted")) ** 2)).alias("rmse")
+    )
+    for row in plan.join(scored, "sku_id").collect():
+        # The plan rounds to 1 decimal the RMSE that the metrics rounded to 2.
+        assert abs(row["forecast_rmse"] - row["rmse"]) <= 0.0551
+
+
+def test_plan_from_backtest_model_rejects_unknown_models(spark, data_root):
+    with pytest.raises(ValueError):
+        forecasting.plan_from_backtest_model(spark, os.path.join(data_root, "sf0.001"), model="Prophet")
