@@ -43,15 +43,23 @@ SKUS_PER_FIT_TASK = 16
 MAX_FIT_TASKS = 50_000
 
 
+# Fitting tasks per core when the catalogue is small. Fit times vary by SKU
+# and a hash spreads SKUs unevenly, so several small tasks per core let the
+# scheduler even out the load (8 per core fitted 200 SKUs about 20 % faster
+# than 2 per core on 8 cores).
+FIT_TASKS_PER_CORE = 8
+
+
 def fit_task_count(inputs: DataFrame) -> int:
     """Number of fitting tasks for ``inputs``: its approximate SKU count over ``SKUS_PER_FIT_TASK``.
 
-    At least two tasks per core, so few large SKUs still spread over the cluster.
+    At least ``FIT_TASKS_PER_CORE`` tasks per core, but no more than the SKU
+    count, so a small catalogue still spreads evenly over the cluster.
     """
     spark = inputs.sparkSession
     skus = inputs.agg(F.approx_count_distinct("sku_id").alias("k")).first()["k"] or 0
-    floor = 2 * spark.sparkContext.defaultParallelism
-    return int(min(MAX_FIT_TASKS, max(floor, -(-skus // SKUS_PER_FIT_TASK))))
+    floor = min(FIT_TASKS_PER_CORE * spark.sparkContext.defaultParallelism, skus)
+    return int(max(1, min(MAX_FIT_TASKS, max(floor, -(-skus // SKUS_PER_FIT_TASK)))))
 
 
 def tree_forecasts(

@@ -172,3 +172,15 @@ def test_pooled_models_keep_their_laws(spark):
     assert rmse <= std
     boosted = pooled.pooled_boosted_forecast(frame, T.BoostingParams(n_stages=20))
     assert boosted.count() == frame.where("is_test").count()
+
+
+def test_fit_task_count_spreads_small_catalogues_and_scales_with_skus(spark):
+    cores = spark.sparkContext.defaultParallelism
+    few = spark.createDataFrame([(f"S{i}",) for i in range(3)], "sku_id string")
+    assert forecast.fit_task_count(few) == 3
+    none = spark.createDataFrame([], "sku_id string")
+    assert forecast.fit_task_count(none) == 1
+    many = spark.range(40_000).select(F.concat(F.lit("S"), F.col("id").cast("string")).alias("sku_id"))
+    n = forecast.fit_task_count(many)
+    assert n >= forecast.FIT_TASKS_PER_CORE * cores
+    assert abs(n - 40_000 / forecast.SKUS_PER_FIT_TASK) <= 0.05 * 40_000 / forecast.SKUS_PER_FIT_TASK
