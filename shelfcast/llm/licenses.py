@@ -29,21 +29,23 @@ THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH RE
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("all-rights-reserved", "All rights reserved."),
 )
+COPYRIGHT = r"copyright\b|\(c\)|©"
 #: Spellings that count as the same, after case and marks are gone.
 EQUIVALENT = (("licence", "license"), ("licenced", "licensed"), ("sub license", "sublicense"), ("noncommercial", "non commercial"), ("merchantibility", "merchantability"), ("v 2 0", "version 2 0"), ("v2 0", "version 2 0"), ("v3", "version 3"))
 
 
 def canonical(text: Column) -> Column:
     """The text in lower case, without copyright lines, with single spaces for marks and white space, in one spelling."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(?:copyright\b|\(c\)|©)[^\n]*$", " ")
+    plain = F.lower(text)
+    plain = F.when(plain.rlike(COPYRIGHT), F.regexp_replace(plain, rf"(?m)^[^\p{{L}}\n]*(?:{COPYRIGHT})[^\n]*$", " ")).otherwise(plain)
     plain = F.concat(F.lit(" "), F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for other, usual in EQUIVALENT:
         plain = F.replace(plain, F.lit(f" {other} "), F.lit(f" {usual} "))
-    return F.trim(F.regexp_replace(plain, " +", " "))
+    return F.trim(F.regexp_replace(plain, "  +", " "))
 
 
 def _digest(text: Column) -> Column:
-    return F.sha2(canonical(text), 256)
+    return F.coalesce(F.sha2(canonical(text), 256), F.lit(""))  # never null, so that a join computes it once
 
 
 def find_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -54,8 +56,10 @@ def find_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     null, empty or without letters and digits match nothing. Repeated rows are
     counted together; other columns are ignored.
     """
-    known = known if known is not None else docs.sparkSession.createDataFrame(KNOWN, "license_id string, text string")
-    digests = known.where(canonical(F.col("text")) != "").select("license_id", _digest(F.col("text")).alias("digest")).distinct()
+    texts = known if known is not None else docs.sparkSession.createDataFrame(KNOWN, "license_id string, text string")
+    digests = texts.where(canonical(F.col("text")) != "").select("license_id", _digest(F.col("text")).alias("digest")).distinct()
+    if known is None:  # of a fixed size; a table of the caller's own may be large
+        digests = F.broadcast(digests)
     lines = F.transform(F.split("text", "\n"), lambda line: F.struct(F.lit("line").alias("part"), line.alias("content")))
     whole = F.array(F.struct(F.lit("text").alias("part"), F.col("text").alias("content")))
     parts = docs.where("text is not null").select("doc_id", F.explode(F.when(F.contains("text", F.lit("\n")), F.concat(whole, lines)).otherwise(whole)).alias("at"))
