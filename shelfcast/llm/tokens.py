@@ -11,15 +11,15 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 
-import numpy as np
 from tokenizers import Tokenizer
 
 WORD_FILE = "word_bpe_49k.json"
-KEPT_WORDS = 400_000
+KEPT_WORDS = 1_000_000
 LONGEST_KEPT = 64
 #: Python's split takes these for white space, the tokenizer for symbols.
-SEPARATORS = re.compile("[\x1c-\x1f]")
+SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -27,6 +27,10 @@ def tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], WORD_FILE)
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordIds(dict):
     """Little-endian 32-bit ids of words; ``encode`` joins those of a text."""
 
@@ -36,7 +40,7 @@ class WordIds(dict):
         self.model, self.normalizer, self.splitter = (self.tokenizer.model, self.tokenizer.normalizer, self.tokenizer.pre_tokenizer)
 
     def encode(self, text: str) -> bytes:
-        words = re.split("[ \t\r\n]+", text) if SEPARATORS.search(text) else text.split()
+        words = re.split("[ \t\r\n]+", text) if any(s in text for s in SEPARATORS) else text.split()
         return b"".join(map(self.__getitem__, words))
 
     def __missing__(self, word: str) -> bytes:
@@ -55,10 +59,10 @@ class WordIds(dict):
                 return self[word.lower()]
             pieces = [word]
         elif "<|" in word:  # may hold a special token
-            return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            return _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
         else:
             pieces = [p for p, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(word))]
-        return np.array([t.id for p in pieces for t in self.model.tokenize(p)], dtype="<u4").tobytes()
+        return _packed([t.id for p in pieces for t in self.model.tokenize(p)])
 
 
 @functools.cache
