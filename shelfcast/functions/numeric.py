@@ -28,11 +28,13 @@ def sample_std_from_sums(n, total, total_sq) -> Column:
     """
     n = F.col(n) if isinstance(n, str) else n
     num = (n * total_sq - total * total).cast("double")
-    den = (n * (n - F.lit(1))).cast("double")
+    den = n.cast("double") * (n - F.lit(1)).cast("double")
     return F.when(n >= 2, F.sqrt(num / den))
 
 
 def integer_sample_std(x) -> Column:
     """Aggregate: sample standard deviation of an integer column (see ``sample_std_from_sums``)."""
     x = F.col(x) if isinstance(x, str) else x
-    return sample_std_from_sums(F.count(x), F.sum(x), F.sum(x * x))
+    # Products of sums over millions of rows pass the range of a bigint.
+    count, total, total_sq = (s.cast("decimal(38,0)") for s in (F.count(x), F.sum(x), F.sum(x * x)))
+    return sample_std_from_sums(count, total, total_sq)

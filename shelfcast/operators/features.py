@@ -114,9 +114,10 @@ def model_inputs(features: DataFrame) -> DataFrame:
 def features_for_period(panel: DataFrame, start, end) -> DataFrame:
     """Feature rows dated in ``[start, end]``, computed over the full history.
 
-    The date filter is applied after the windows (Spark does not push it below
-    them), so the first rows of the range still see their earlier history.
+    Rows after ``end`` never affect earlier features and are left out before the
+    windows, which lets the filter reach the scan. ``start`` is applied after
+    them, so the first rows of the range still see their earlier history.
     """
     start_c = F.lit(str(start)).cast("date")
     end_c = F.lit(str(end)).cast("date")
-    return feature_table(panel).where(F.col("date").between(start_c, end_c))
+    return feature_table(panel.where(F.col("date") <= end_c)).where(F.col("date") >= start_c)

@@ -41,6 +41,13 @@ def repeated_error_keys(errors: DataFrame) -> DataFrame:
     )
 
 
+def conflicting_errors(errors: DataFrame) -> DataFrame:
+    """(sku_id, model) pairs whose latest report came with different values, with the number of versions."""
+    versions = errors.groupBy("sku_id", "model", "reported_at").agg(F.count_distinct(F.struct("mae", "rmse", "mape_pct")).cast("bigint").alias("n_versions"))
+    latest = versions.groupBy("sku_id", "model").agg(F.max(F.struct("reported_at", "n_versions")).alias("_r"))
+    return latest.select("sku_id", "model", "_r.reported_at", "_r.n_versions").where("n_versions > 1")
+
+
 def model_errors_for(current: DataFrame, model: str = PLAN_MODEL) -> DataFrame:
     """The current error rows of one model, matched exactly, keyed by SKU."""
     return current.where(F.col("model") == F.lit(model)).drop("model")

@@ -33,9 +33,9 @@ def metrics_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inventory plan written as one CSV file and read back."""
+    """The inventory plan written as CSV and read back."""
     path = f"{run_dir(spark, 'plan-csv')}/inventory_plan.csv"
-    tables.write_plan(inventory_plan_job(spark, data_dir), path, "csv", single_file=True)
+    tables.write_plan(inventory_plan_job(spark, data_dir), path, "csv")
     return tables.read_plan(spark, path, "csv")
 
 

@@ -60,8 +60,13 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.forecast_metrics(forecast.naive_forecast(backtest_frame(sales_panel(spark, data_dir))))
 
 
+def _written_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backtest frame, written once: fitting and scoring read it more than once."""
+    return write_and_read(backtest_frame(sales_panel(spark, data_dir)), f"{run_dir(spark, 'forecast')}/backtest_frame")
+
+
 def _tree_query(spark: SparkSession, data_dir: str, models: tuple[str, ...]) -> DataFrame:
-    return forecast.tree_forecasts(backtest_frame(sales_panel(spark, data_dir)), models=models)
+    return forecast.tree_forecasts(_written_frame(spark, data_dir), models=models)
 
 
 def forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,11 +80,11 @@ def boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pooled_forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pooled.pooled_forest_forecast(backtest_frame(sales_panel(spark, data_dir)))
+    return pooled.pooled_forest_forecast(_written_frame(spark, data_dir))
 
 
 def pooled_boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pooled.pooled_boosted_forecast(backtest_frame(sales_panel(spark, data_dir)))
+    return pooled.pooled_boosted_forecast(_written_frame(spark, data_dir))
 
 
 def backtest(

@@ -9,23 +9,32 @@ from shelfcast.functions.policy import Policy
 from shelfcast.operators import explore, outside, plan
 from shelfcast.plans.panel import PANEL_CTE, sales_panel
 from shelfcast.session import run_dir
-from shelfcast.sources.tables import read_table, write_and_read, write_plan
+from shelfcast.sources.tables import read_table, write_and_read, write_plan, write_table
 
 OUTSIDE_PLAN_MODEL = "vendor_ml"
 
 
-def load_reported_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current error row per (sku_id, model) of the saved errors."""
+def _current_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.latest_errors(read_table(spark, data_dir, "reported_errors"))
 
 
+def load_reported_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One current error row per (sku_id, model) of the saved errors.
+
+    Pairs with more than one row are written to ``repeated_errors`` under ``out_dir``.
+    """
+    out_dir = out_dir or run_dir(spark, "reported-errors")
+    write_table(reported_error_repeats(spark, data_dir), f"{out_dir}/repeated_errors")
+    return _current_errors(spark, data_dir)
+
+
 def reported_error_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """(sku_id, model) pairs that were reported more than once."""
     return plan.repeated_error_keys(read_table(spark, data_dir, "reported_errors"))
 
 
 def model_errors_for(spark: SparkSession, data_dir: str, model: str = plan.PLAN_MODEL) -> DataFrame:
-    return plan.model_errors_for(load_reported_errors(spark, data_dir), model)
+    return plan.model_errors_for(_current_errors(spark, data_dir), model)
 
 
 def _stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +68,14 @@ def eoq(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory_plan_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = Policy()
 ) -> DataFrame:
-    """Plan from the saved RandomForest errors; writes the plan ordered by SKU and returns it."""
+    """Plan from the saved RandomForest errors; writes the plan ordered by SKU and returns it.
+
+    Where the latest error rows of a (sku_id, model) disagree, the plan takes the
+    largest error, and the pair is written to ``error_conflicts`` under ``out_dir``.
+    """
     out_dir = out_dir or run_dir(spark, "plan")
     errors = read_table(spark, data_dir, "reported_errors")
+    write_table(plan.conflicting_errors(errors), f"{out_dir}/error_conflicts")
     current = plan.latest_errors(errors)
     result = plan.inventory_plan(_stats(spark, data_dir), plan.model_errors_for(current, plan.PLAN_MODEL), policy)
     path = f"{out_dir}/inventory_plan"

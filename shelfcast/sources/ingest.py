@@ -1,14 +1,15 @@
 """Ingestion jobs: raw feeds to clean, date-partitioned tables.
 
 Tables are Parquet folders partitioned by day. A rerun overwrites the table,
-and an upsert rewrites only the day partitions its batch touches (dynamic
-partition overwrite), so merging a batch never rewrites the whole table and
-merging it again changes nothing: the winning row of a key is a maximum, which
-is idempotent and independent of batch order.
+and an upsert reads and rewrites only the day partitions its batch touches. The
+merged days are complete in a staged copy before the first of them is replaced;
+after a stop in between, repeating the batch replaces them from that copy.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -16,11 +17,18 @@ from pyspark.sql.types import DateType, StructField, StructType
 from shelfcast.operators.panel import PANEL_COLUMNS, latest_sales_rows
 from shelfcast.session import run_dir
 from shelfcast.sources import schemas
-from shelfcast.sources.tables import read_with_schema, table_path
+from shelfcast.sources.tables import is_complete, read_with_schema, table_path
 
 ORDER_LINE_COLUMNS = schemas.ORDER_LINES.fieldNames()
 PARTITION_COLUMN = "day"
-PANEL_TABLE_SCHEMA = StructType(list(schemas.DAILY_SALES.fields) + [StructField(PARTITION_COLUMN, DateType(), True)])
+
+
+def _with_day(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField(PARTITION_COLUMN, DateType(), True)])
+
+
+PANEL_SCHEMA = StructType([schemas.DAILY_SALES[c] for c in PANEL_COLUMNS])
+PANEL_TABLE_SCHEMA = _with_day(schemas.DAILY_SALES)
 
 
 def _write_partitioned(df: DataFrame, path: str, day_col, mode_dynamic: bool = False) -> None:
@@ -40,9 +48,19 @@ def _write_partitioned(df: DataFrame, path: str, day_col, mode_dynamic: bool = F
     writer.parquet(path)
 
 
-def read_partitioned(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a day-partitioned table back with its own columns (the partition column dropped)."""
-    return spark.read.parquet(path).select(*columns)
+def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a day-partitioned table back with its declared columns, also if it is empty (the partition column dropped)."""
+    return spark.read.schema(_with_day(schema)).parquet(path).select(*schema.fieldNames())
+
+
+def on_days_of(table: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of a day-partitioned table on the days of ``batch``; other days' folders are not read.
+
+    The list of days is bounded by the calendar.
+    """
+    days = [r[0] for r in batch.select(PARTITION_COLUMN).distinct().collect()]
+    known = F.col(PARTITION_COLUMN).isin([d for d in days if d is not None]) if any(days) else F.lit(False)
+    return table.where(known | F.col(PARTITION_COLUMN).isNull() if None in days else known)
 
 
 def sales_feed_report(sales: DataFrame) -> DataFrame:
@@ -74,7 +92,7 @@ def ingest_daily_sales_files(
     report_path = f"{out_dir}/ingest_report"
     write_sales_panel(sales, panel_path)
     sales_feed_report(sales).write.mode("overwrite").parquet(report_path)
-    return read_partitioned(spark, panel_path, PANEL_COLUMNS), spark.read.parquet(report_path)
+    return read_partitioned(spark, panel_path, PANEL_SCHEMA), spark.read.parquet(report_path)
 
 
 def ingest_daily_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -121,7 +139,7 @@ def ingest_order_line_files(
     quarantine_path = f"{out_dir}/order_lines_quarantine"
     _write_partitioned(clean_order_lines(lines), clean_path, F.to_date("sold_at"))
     quarantined_order_lines(lines).write.mode("overwrite").parquet(quarantine_path)
-    return read_partitioned(spark, clean_path, ORDER_LINE_COLUMNS), spark.read.parquet(quarantine_path)
+    return read_partitioned(spark, clean_path, schemas.ORDER_LINES), spark.read.parquet(quarantine_path)
 
 
 def ingest_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -156,16 +174,25 @@ def merge_sales_batch(spark: SparkSession, table: str, batch: DataFrame, staging
     replaced only by a row that wins the panel ordering (later ``recorded_at``
     first), so an older row never replaces a newer one, and merging the same
     batch again leaves the table unchanged. The merged days are staged under
-    ``staging`` before they replace the table's partitions.
+    ``staging``, a folder of this batch alone, before they replace the table's
+    partitions. If a complete copy is there already, the merge was stopped while
+    replacing them, and the copy is used as it is.
 
     Returns the staged rows of the touched days with ``changed``: true where
     the key was new or its row differs from the one it replaced.
     """
+    if not is_complete(spark, staging):
+        _stage_merged_sales(spark, table, batch, staging)
+    staged = spark.read.parquet(staging)
+    _write_partitioned(staged.select(*PANEL_COLUMNS), table, F.col("date"), mode_dynamic=True)
+    return staged.select(*PANEL_COLUMNS, "changed")
+
+
+def _stage_merged_sales(spark: SparkSession, table: str, batch: DataFrame, staging: str) -> None:
+    """Write the days of ``batch`` as they are after the merge, with ``changed`` for each key."""
     incoming = latest_sales_rows(batch.select(*PANEL_COLUMNS))
-    days = incoming.select(F.col("date").alias(PARTITION_COLUMN)).distinct()
-    current = (
-        spark.read.schema(PANEL_TABLE_SCHEMA).parquet(table).join(days, on=PARTITION_COLUMN, how="left_semi").select(*PANEL_COLUMNS)
-    )
+    days = batch.select(F.col("date").alias(PARTITION_COLUMN))
+    current = on_days_of(spark.read.schema(PANEL_TABLE_SCHEMA).parquet(table), days).select(*PANEL_COLUMNS)
     merged = latest_sales_rows(current.unionByName(incoming))
     old = current.select("sku_id", "date", *[F.col(c).alias(f"_old_{c}") for c in ("category", "units_sold", "recorded_at")]).withColumn(
         "_had", F.lit(True)
@@ -179,9 +206,6 @@ def merge_sales_batch(spark: SparkSession, table: str, batch: DataFrame, staging
     )
     staged = compared.select(*PANEL_COLUMNS, (~unchanged).alias("changed"))
     staged.write.mode("overwrite").parquet(staging)
-    staged_back = spark.read.parquet(staging)
-    _write_partitioned(staged_back.select(*PANEL_COLUMNS), table, F.col("date"), mode_dynamic=True)
-    return staged_back.select(*PANEL_COLUMNS, "changed")
 
 
 def upsert_sales_files(
@@ -191,9 +215,9 @@ def upsert_sales_files(
     whole merged table with ``changed`` per key."""
     table = f"{out_dir}/sales_panel"
     write_sales_panel(existing, table)
-    staged = merge_sales_batch(spark, table, batch, f"{out_dir}/merge-1")
+    staged = merge_sales_batch(spark, table, batch, f"{out_dir}/merge-{uuid.uuid4().hex[:12]}")
     flags = staged.where("changed").select("sku_id", "date", F.lit(True).alias("_changed"))
-    merged = read_partitioned(spark, table, PANEL_COLUMNS)
+    merged = read_partitioned(spark, table, PANEL_SCHEMA)
     return merged.join(flags, on=["sku_id", "date"], how="left").select(
         *PANEL_COLUMNS, F.coalesce(F.col("_changed"), F.lit(False)).alias("changed")
     )

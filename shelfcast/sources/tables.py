@@ -135,6 +135,41 @@ def timestamp_micros(col) -> "F.Column":
     )
 
 
+def _file_system(spark: SparkSession, path: str):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads."""
+    files, place = _file_system(spark, path)
+    return files.exists(place)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table's write to ``path`` was finished."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+class StagedBatches:
+    """Folders of a stream's staged batches, inside its checkpoint, so that both start and end together.
+
+    A batch's folder stays until the next batch starts, which shows that it was
+    committed. Only folders made by this run are removed.
+    """
+
+    def __init__(self, spark: SparkSession, checkpoint: str):
+        self.spark, self.checkpoint, self.made = spark, checkpoint, None
+
+    def folder(self, batch_id: int) -> str:
+        path = f"{self.checkpoint}/staged/batch-{batch_id}"
+        if self.made and self.made != path:
+            files, place = _file_system(self.spark, self.made)
+            files.delete(place, True)
+        self.made = None if path_exists(self.spark, path) else path
+        return path
+
+
 def write_and_read(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once to ``path`` and return it read back.
 

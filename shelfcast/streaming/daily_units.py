@@ -4,8 +4,9 @@ Lines may arrive days after their sale and re-sent copies may arrive in
 later micro-batches. Each micro-batch merges its lines into a table of
 distinct lines partitioned by sale day, then recomputes the totals of just
 the touched days from that table and replaces those days in the totals
-table. Both steps are idempotent, so a replayed micro-batch never counts a
-line twice, and late lines update the day they belong to.
+table. The merged lines are complete in a staged copy before the first day is
+replaced, and a micro-batch that was stopped is replayed from it, so no line is
+lost or counted twice, and late lines update the day they belong to.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from shelfcast.sources import schemas
+from shelfcast.sources.ingest import on_days_of
+from shelfcast.sources.tables import StagedBatches, is_complete, path_exists
 
 DAY = "day"
 LINES_SCHEMA = StructType(
@@ -39,9 +42,7 @@ TOTALS_SCHEMA = StructType(
 
 
 def _ensure(spark: SparkSession, path: str, schema: StructType) -> None:
-    fs_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = fs_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(fs_path):
+    if not path_exists(spark, path):
         spark.createDataFrame([], schema).write.mode("overwrite").partitionBy(DAY).parquet(path)
 
 
@@ -59,12 +60,9 @@ def _overwrite_days(df: DataFrame, path: str) -> None:
 
 def merge_line_batch(spark: SparkSession, lines_table: str, totals_table: str, batch: DataFrame, staging: str) -> None:
     """Merge one batch of raw order lines into the distinct-lines and daily-totals tables."""
-    incoming = batch.select("line_id", "sku_id", F.to_date("sold_at").alias("date"), "quantity").withColumn(DAY, F.col("date"))
-    days = incoming.select(DAY).distinct()
-    current = spark.read.schema(LINES_SCHEMA).parquet(lines_table).join(days, on=DAY, how="left_semi")
-    merged = current.unionByName(incoming).distinct()
     staged_path = f"{staging}/lines"
-    merged.write.mode("overwrite").parquet(staged_path)
+    if not is_complete(spark, staged_path):
+        _stage_merged_lines(spark, lines_table, batch, staged_path)
     staged = spark.read.schema(LINES_SCHEMA).parquet(staged_path)
     _overwrite_days(staged, lines_table)
     totals = staged.groupBy("sku_id", "date").agg(
@@ -74,6 +72,13 @@ def merge_line_batch(spark: SparkSession, lines_table: str, totals_table: str, b
     _overwrite_days(totals.withColumn(DAY, F.col("date")), totals_table)
 
 
+def _stage_merged_lines(spark: SparkSession, lines_table: str, batch: DataFrame, path: str) -> None:
+    """Write the distinct lines of the batch's days, old and new."""
+    incoming = batch.select("line_id", "sku_id", F.to_date("sold_at").alias("date"), "quantity").withColumn(DAY, F.col("date"))
+    current = on_days_of(spark.read.schema(LINES_SCHEMA).parquet(lines_table), incoming)
+    current.unionByName(incoming).distinct().write.mode("overwrite").parquet(path)
+
+
 def run_daily_units_stream(
     spark: SparkSession,
     source_dir: str,
@@ -88,8 +93,10 @@ def run_daily_units_stream(
     _ensure(spark, totals_table, TOTALS_SCHEMA)
     stream = spark.readStream.schema(schemas.ORDER_LINES).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
+    staged = StagedBatches(spark, checkpoint)
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_line_batch(spark, lines_table, totals_table, batch, f"{out_dir}/staging/batch-{batch_id}")
+        merge_line_batch(spark, lines_table, totals_table, batch, staged.folder(batch_id))
 
     query = (
         stream.writeStream.foreachBatch(upsert)

@@ -2,25 +2,23 @@
 
 Each micro-batch is merged into the day-partitioned panel table: only the
 days it touches are rewritten, and a key keeps the row that wins the panel
-ordering (latest ``recorded_at`` first). The merge is idempotent, so when a
-micro-batch is replayed after a failure (its offsets are in the checkpoint
-but its commit is not) it changes nothing more; the final table equals the
-panel of all rows whatever the batch boundaries.
+ordering (latest ``recorded_at`` first). A micro-batch that was stopped is
+replayed: from its staged copy if that was complete, else from the table, of
+which nothing had been replaced. The final table equals the panel of all rows
+whatever the batch boundaries.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators.panel import PANEL_COLUMNS
 from shelfcast.sources import schemas
-from shelfcast.sources.ingest import PANEL_TABLE_SCHEMA, merge_sales_batch, read_partitioned
+from shelfcast.sources.ingest import PANEL_SCHEMA, PANEL_TABLE_SCHEMA, merge_sales_batch, read_partitioned
+from shelfcast.sources.tables import StagedBatches, path_exists
 
 
 def _ensure_table(spark: SparkSession, table: str) -> None:
-    fs_path = spark._jvm.org.apache.hadoop.fs.Path(table)
-    fs = fs_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(fs_path):
+    if not path_exists(spark, table):
         spark.createDataFrame([], PANEL_TABLE_SCHEMA).write.mode("overwrite").partitionBy("day").parquet(table)
 
 
@@ -29,7 +27,6 @@ def run_sales_panel_stream(
     source_dir: str,
     table: str,
     checkpoint: str,
-    staging: str,
     files_per_batch: int = 1,
 ) -> DataFrame:
     """Consume every file now in ``source_dir`` and upsert it into the panel table.
@@ -41,8 +38,10 @@ def run_sales_panel_stream(
     _ensure_table(spark, table)
     stream = spark.readStream.schema(schemas.DAILY_SALES).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
+    staged = StagedBatches(spark, checkpoint)
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_sales_batch(spark, table, batch, f"{staging}/batch-{batch_id}")
+        merge_sales_batch(spark, table, batch, staged.folder(batch_id))
 
     query = (
         stream.writeStream.foreachBatch(upsert)
@@ -51,4 +50,4 @@ def run_sales_panel_stream(
         .start()
     )
     query.awaitTermination()
-    return read_partitioned(spark, table, PANEL_COLUMNS)
+    return read_partitioned(spark, table, PANEL_SCHEMA)

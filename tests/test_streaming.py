@@ -38,7 +38,7 @@ def test_sales_panel_stream_survives_restart(spark, data_root):
     sales = read_table(spark, d, "daily_sales")
     cut = F.lit("2024-09-01 00:00:00").cast("timestamp_ntz")
     _arrivals(sales.where(F.col("recorded_at") < cut), "recorded_at", f"{work}/source", 6)
-    args = (f"{work}/source", f"{work}/panel", f"{work}/checkpoint", f"{work}/staging")
+    args = (f"{work}/source", f"{work}/panel", f"{work}/checkpoint")
     run_sales_panel_stream(spark, *args, files_per_batch=1)
     # The job stops; more files arrive; it restarts from its checkpoint.
     _arrivals(sales.where(F.col("recorded_at") >= cut), "recorded_at", f"{work}/source", 6)
