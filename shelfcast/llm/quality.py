@@ -121,14 +121,16 @@ def _tree(slope: np.ndarray, weight: np.ndarray, depth: int = 2) -> np.ndarray:
 
 
 def _pair_tree(slope: np.ndarray, weight: np.ndarray) -> tuple[float, np.ndarray]:
-    """A cut of the first feature and then one of the second on either side: its gain, and the step of each pair of bins."""
-    cut = _best_cut(slope.sum(axis=1), weight.sum(axis=1))[1] or len(slope) // 2
-    gain, step = 0.0, np.zeros_like(slope)
+    """The best cut of the first feature with one of the second on either side: its gain, and the step of each pair of bins."""
+
+    def gain(cut: int) -> float:
+        return sum(_best_cut(slope[rows].sum(axis=0), weight[rows].sum(axis=0))[0] for rows in (slice(0, cut), slice(cut, None)))
+
+    gains = [gain(cut) for cut in range(1, len(slope))] or [gain(1)]
+    cut, step = int(np.argmax(gains)) + 1, np.zeros_like(slope)
     for rows in (slice(0, cut), slice(cut, None)):
-        s, w = slope[rows].sum(axis=0), weight[rows].sum(axis=0)
-        gain += _best_cut(s, w)[0]
-        step[rows] = _tree(s, w, 1)
-    return gain, step
+        step[rows] = _tree(slope[rows].sum(axis=0), weight[rows].sum(axis=0), 1)
+    return max(gains), step
 
 
 def fit(x: np.ndarray, y: np.ndarray) -> AdditiveModel:

@@ -16,7 +16,7 @@ import struct
 from tokenizers import Tokenizer
 
 WORD_FILE = "word_bpe_49k.json"
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 690_000  # just below the size at which the table would double
 LONGEST_KEPT = 64
 #: Python's split takes these for white space, the tokenizer for symbols.
 SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
@@ -52,7 +52,7 @@ class WordIds(dict):
         return ids
 
     def _ids(self, word: str) -> bytes:
-        if word[-1:] in (".", ",") and word[:-1].isalnum():  # a mark after letters or digits is a token of its own
+        if word[-1:] in (".", ",") and word[:-1].lower().isalnum():  # a mark after letters or digits is a token of its own
             return self[word[:-1]] + self[word[-1]]
         if word.isascii() and word.isalpha():
             if not word.islower():
