@@ -46,16 +46,16 @@ def test_merge_is_idempotent_and_order_free(spark, data_root, out_dir):
     table = f"{out_dir}/panel"
     ingest.write_sales_panel(early, table)
     ingest.merge_sales_batch(spark, table, late, f"{out_dir}/m1")
-    once = ingest.read_partitioned(spark, table, ["sku_id", "date", "category", "units_sold", "recorded_at"]).collect()
+    once = ingest.read_partitioned(spark, table, ingest.PANEL_SCHEMA).collect()
     again = ingest.merge_sales_batch(spark, table, late, f"{out_dir}/m2")
     assert again.where("changed").count() == 0
-    twice = ingest.read_partitioned(spark, table, ["sku_id", "date", "category", "units_sold", "recorded_at"]).collect()
+    twice = ingest.read_partitioned(spark, table, ingest.PANEL_SCHEMA).collect()
     assert sorted(once) == sorted(twice)
     # Merging the newest rows first and the older ones after gives the same table.
     table2 = f"{out_dir}/panel2"
     ingest.write_sales_panel(late, table2)
     ingest.merge_sales_batch(spark, table2, early, f"{out_dir}/m3")
-    other = ingest.read_partitioned(spark, table2, ["sku_id", "date", "category", "units_sold", "recorded_at"]).collect()
+    other = ingest.read_partitioned(spark, table2, ingest.PANEL_SCHEMA).collect()
     assert sorted(other) == sorted(once)
 
 
