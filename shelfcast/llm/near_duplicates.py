@@ -5,9 +5,10 @@ join finds similar texts without comparing all: each run of it samples one
 shared token of every text and splits the texts by it. Buckets that stay large
 are split again on further sampled tokens, unless their members are alike
 anyway; small and uniform buckets are compared whole. A pair as similar as the
-threshold can be split apart by chance, so the join repeats until the chance of
-missing it in all runs is below the target. Tokens are sampled from a
-signature of the smallest hashed shingles, whose agreement is the similarity.
+threshold can be split apart by chance, the more so the longer its path, so the
+join repeats for every text until the chance of having missed such a partner in
+all runs is below the target. Tokens are sampled from a signature of the
+smallest hashed shingles, whose agreement is the similarity.
 
 Copies are joined as one text. Links are counted inside the bucket where a pair
 first meets, so no table of all pairs exists, and each is checked on the
@@ -80,35 +81,66 @@ def _token(path: Column, place: Column) -> Column:
     return F.xxhash64(path, place, F.get("signature", place))
 
 
-def _buckets(texts: DataFrame, runs_: int, work: str) -> DataFrame:
-    """(node, run, bucket, members, words): every text's final bucket in each run, if it shares it with others."""
+def _buckets(texts: DataFrame, batch: range, work: str) -> tuple[DataFrame, DataFrame]:
+    """Every text's final bucket in each run of the batch, if it shares it with others, and the longer paths.
+
+    The first table has node, run, bucket, members and words; the second has
+    node and run, once for every token that was sampled after the first.
+    """
     spark = texts.sparkSession
-    first = F.explode(F.transform(F.sequence(F.lit(0), F.lit(runs_ - 1)), lambda r: F.struct(r.alias("run"), _token(r, r % SIGNATURE).alias("bucket"))))
+    first = F.explode(F.transform(F.sequence(F.lit(batch.start), F.lit(batch.stop - 1)), lambda r: F.struct(r.alias("run"), _token(r, r % SIGNATURE).alias("bucket"))))
     opened = texts.select("node", "shingles", first.alias("at")).select("node", "shingles", "at.run", "at.bucket")
-    done, level = [], 0
+    found, longer, level = None, opened.select("node", "run").where(F.lit(False)), 0
     while True:
         shared = opened.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.sum("shingles").alias("words")).where("members > 1")
         opened.join(shared, "bucket").write.parquet(f"{work}/level{level}")
-        sized = spark.read.parquet(f"{work}/level{level}")
+        sized = spark.read.parquet(f"{work}/level{level}").select("node", "run", "bucket", "members", "words", "shingles")
         small = (F.col("members") <= BUCKET_TEXTS) & (F.col("words") <= BUCKET_SHINGLES)
-        done.append(sized.where(small))
+        found = sized.where(small) if found is None else found.unionByName(sized.where(small))
         large = sized.where(~small)
         if large.isEmpty():
-            break
-        # Sample one more token for each large bucket, and see how often two members share it.
-        place = F.pmod(F.xxhash64("bucket", F.lit(level)), F.lit(SIGNATURE)).cast("int")
+            return found.drop("shingles"), longer
+        level += 1
+        # Sample one more token for each large bucket, and see how often two members share it. An odd step meets every place before one comes again.
+        step = F.pmod(F.xxhash64("run"), F.lit(SIGNATURE // 2)) * 2 + 1
+        place = F.pmod(F.col("run") + step * level, F.lit(SIGNATURE)).cast("int")
         split = large.join(texts.select("node", "signature"), "node").withColumn("next", _token(F.col("bucket"), place)).drop("signature")
         split.write.parquet(f"{work}/split{level}")
         split = spark.read.parquet(f"{work}/split{level}")
         alike = split.groupBy("bucket", "next", "members").count().groupBy("bucket").agg(F.sum((F.col("count") / F.col("members")) ** 2).alias("alike"))
         judged = split.join(alike, "bucket")
-        done.append(judged.where(F.col("alike") >= UNIFORM).select(sized.columns))
-        opened = judged.where(F.col("alike") < UNIFORM).select("node", "shingles", "run", F.col("next").alias("bucket"))
-        level += 1
-    found = done[0]
-    for more in done[1:]:
-        found = found.unionByName(more)
-    return found.select("node", "run", "bucket", "members", "words")
+        found = found.unionByName(judged.where(F.col("alike") >= UNIFORM).select(sized.columns))
+        judged.where(F.col("alike") < UNIFORM).select("node", "shingles", "run", F.col("next").alias("bucket")).write.parquet(f"{work}/opened{level}")
+        opened = spark.read.parquet(f"{work}/opened{level}")
+        longer = longer.unionByName(opened.select("node", "run"))
+
+
+def _all_buckets(texts: DataFrame, threshold: float, recall: float, work: str) -> tuple[DataFrame, int]:
+    """The buckets of as many runs as the recall takes, and the number of runs.
+
+    A pair at the threshold stays together over a path of ``n`` tokens with a
+    chance of ``threshold ** n``. One batch of runs is enough for paths of up to
+    two tokens; texts whose paths were longer go on to the next batch.
+    """
+    spark = texts.sparkSession
+    size = math.ceil(math.log(1 - recall) / math.log(1 - threshold**2))
+    short = math.log(1 - threshold)
+    going, missed, found, done = texts, texts.select("node", F.lit(0.0).alias("missed")), None, 0
+    while True:
+        folder = f"{work}/runs{done}"
+        buckets, longer = _buckets(going, range(done, done + size), folder)
+        buckets.write.parquet(f"{folder}/buckets")
+        buckets = spark.read.parquet(f"{folder}/buckets")
+        found = buckets if found is None else found.unionByName(buckets)
+        done += size
+        tokens = longer.groupBy("node", "run").agg((F.count(F.lit(1)) + 1).alias("tokens"))
+        extra = tokens.groupBy("node").agg(F.sum(F.log(1 - F.pow(F.lit(threshold), F.col("tokens"))) - short).alias("extra"))
+        chance = (F.col("missed") + size * short + F.col("extra")).alias("missed")
+        missed.join(extra, "node").select("node", chance).where(F.col("missed") > math.log(1 - recall)).write.parquet(f"{folder}/missed")
+        missed = spark.read.parquet(f"{folder}/missed")
+        if missed.isEmpty():
+            return found, done
+        going = texts.join(missed, "node", "left_semi")
 
 
 def _first_meeting(buckets: np.ndarray, run: int, pairs: np.ndarray) -> np.ndarray:
@@ -157,7 +189,6 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, width:
     """
     spark = docs.sparkSession
     work = run_dir(spark, "near-duplicates")
-    runs_ = math.ceil(math.log(1 - recall) / math.log(1 - threshold**2))  # for two sampled tokens in a row
     _signed(docs, width).write.parquet(f"{work}/signed")
     signed = spark.read.parquet(f"{work}/signed")
     copies = signed.where("digest is not null").groupBy("digest").agg(
@@ -166,8 +197,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, width:
     copies.write.parquet(f"{work}/texts")
     texts = spark.read.parquet(f"{work}/texts")
 
-    _buckets(texts, runs_, work).write.parquet(f"{work}/buckets")
-    buckets = spark.read.parquet(f"{work}/buckets")
+    buckets, runs_ = _all_buckets(texts, threshold, recall, work)
     paths = buckets.groupBy("node").agg(*(F.max(F.when(F.col("run") == r, F.col("bucket"))).alias(f"b{r}") for r in range(runs_)))
     paths = paths.select("node", F.array(*(F.coalesce(f"b{r}", F.lit(0).cast("long")) for r in range(runs_))).alias("buckets"))
     members = buckets.join(texts.select("node", "copies", "signature").join(paths, "node"), "node")

@@ -132,6 +132,22 @@ def test_a_large_group_of_near_copies_is_linked_in_blocks(spark):
     assert set(found.class_id) == {0} and set(found.n_links) == {599}
 
 
+def test_texts_that_share_a_passage_take_longer_paths_and_more_runs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BUCKET_TEXTS", 4)
+    monkeypatch.setattr(near_duplicates, "UNIFORM", 0.9)
+    taken, every_bucket = [], near_duplicates._all_buckets
+    monkeypatch.setattr(near_duplicates, "_all_buckets", lambda *given: taken.append(every_bucket(*given)) or taken[-1])
+    rng = random.Random(6)
+    passage = _prose(rng, words=160)
+    texts = [f"{passage} {_prose(rng, words=60)}" for _ in range(150)]
+    texts += [t.rsplit(" ", 1 + n % 22)[0] for n, t in enumerate(texts)]  # up to a similarity of about 0.9 and more
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    sets = [set(near_duplicates.shingle_set(t).tolist()) for t in texts]
+    links = [sum(len(s & o) >= 0.8 * len(s | o) for o in sets) - 1 for s in sets]
+    assert {r.doc_id: r.n_links for r in found.collect()} == dict(enumerate(links))
+    assert taken[0][1] > 10 and 1 <= min(links) < 5
+
+
 def test_personal_data_equals_plain_expressions(spark, docs, none):
     rng = random.Random(2)
     parts = ["a", "@", ".", "1", "45", "+", " ", "-", "(", ")", "b.c", "é", "_", "😀", "4111111111111111", "0", "%"]
