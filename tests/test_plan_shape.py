@@ -41,3 +41,10 @@ def test_daily_grid_reads_only_needed_columns(spark, data_root):
 def test_naive_backtest_has_no_python(spark, data_root):
     df = forecasting.forecast_metrics(spark, os.path.join(data_root, "sf0.01"))
     assert "Python" not in _plan(df)
+
+
+def test_end_of_a_period_reaches_the_scan_and_its_start_does_not(spark, data_root):
+    plan = _plan(forecasting.features_for_period(spark, os.path.join(data_root, "sf0.01")))
+    pushed = plan.split("PushedFilters: ")[1].split("\n")[0]
+    assert "LessThanOrEqual(date,2025-03-31)" in pushed
+    assert "GreaterThanOrEqual(date" not in pushed  # the first days still need their history
