@@ -21,6 +21,9 @@ from shelfcast.functions.numeric import integer_sample_std, round_half_even
 
 TREND_WINDOW = 7
 
+# Promotion strength of the days behind each mean of ``promotion_uplift``.
+PROMOTION_LEVELS = {"normal_units": 0.0, "partial_units": 0.6, "full_units": 1.0}
+
 
 def demand_trend(panel: DataFrame, n: int = TREND_WINDOW) -> DataFrame:
     """Moving average of the current row and the ``n - 1`` before it, per SKU.
@@ -101,3 +104,18 @@ def promo_table(dates: DataFrame) -> DataFrame:
     """Promotion strength and sale-season flag per distinct date."""
     d = dates.select("date").distinct()
     return d.select("date", promo_strength("date").alias("strength"), is_sale_season("date").alias("in_sale_season"))
+
+
+def promotion_uplift(panel: DataFrame) -> DataFrame:
+    """Mean units per SKU on normal days and in partial and full promotions, and their ratios to normal days.
+
+    A ratio is null where a part is missing or the normal mean is 0.
+    """
+    strength = promo_strength("date")
+    means = panel.groupBy("sku_id").agg(
+        *[F.avg(F.when(strength == level, F.col("units_sold"))).alias(name) for name, level in PROMOTION_LEVELS.items()]
+    )
+    normal = F.when(F.col("normal_units") != 0, F.col("normal_units"))
+    return means.select(
+        "*", (F.col("partial_units") / normal).alias("partial_uplift"), (F.col("full_units") / normal).alias("full_uplift")
+    )

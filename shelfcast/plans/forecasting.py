@@ -5,15 +5,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.functions.policy import Policy
-from shelfcast.operators import explore, forecast, metrics, plan, pooled, split
+from shelfcast.operators import ahead, explore, forecast, metrics, plan, pooled, split
 from shelfcast.operators import features as feat
 from shelfcast.operators._trees import BoostingParams, ForestParams
 from shelfcast.plans.panel import CALENDAR_COLUMNS_SQL, PANEL_CTE, SALE_SEASON_SQL_EXPR, sales_panel
 from shelfcast.plans.planning import PLAN_CTE, STATS_CTE
 from shelfcast.session import run_dir
-from shelfcast.sources.tables import write_and_read, write_plan, write_table
+from shelfcast.sources.tables import read_table, write_and_read, write_plan, write_table
 
 PERIOD_START = dt.date(2025, 1, 1)
 PERIOD_END = dt.date(2025, 3, 31)
@@ -175,6 +176,26 @@ def plan_from_backtest_model(
     return spark.read.parquet(path).orderBy("sku_id")
 
 
+def forecast_ahead(
+    spark: SparkSession,
+    data_dir: str,
+    n_days: int = Policy().lead_time_days,
+    out_dir: str | None = None,
+    forest: ForestParams = ForestParams(),
+) -> DataFrame:
+    """Daily units expected of each SKU still on sale while an order placed now is under way.
+
+    Replaces the forecasts in ``forecast_ahead`` under ``out_dir`` and returns them.
+    """
+    out_dir = out_dir or run_dir(spark, "ahead")
+    series = sales_panel(spark, data_dir)
+    gone = read_table(spark, data_dir, "products").where(F.col("discontinued_on").isNotNull())
+    on_sale = series.join(gone.select("sku_id"), "sku_id", "left_anti")
+    history = write_and_read(ahead.history_with_features(on_sale), f"{out_dir}/history")
+    last_day = series.agg(F.max("date")).first()[0]
+    return write_and_read(ahead.forecast_ahead(history, last_day, n_days, forest), f"{out_dir}/forecast_ahead")
+
+
 # Reference SQL (DuckDB). FEATURE_CTE reads a relation named ``series`` (the
 # panel, or a daily grid) and defines ``feature_rows`` (all rows, nulls kept),
 # ``features`` (complete rows), ``split`` (with is_test) and ``naive``.

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.policy import Policy
-from shelfcast.operators import explore, outside, plan
+from shelfcast.operators import explore, metrics, outside, plan
+from shelfcast.operators.forecast import NAIVE
 from shelfcast.plans.panel import PANEL_CTE, sales_panel
 from shelfcast.session import run_dir
 from shelfcast.sources.tables import read_table, write_and_read, write_plan, write_table
@@ -37,6 +38,11 @@ def model_errors_for(spark: SparkSession, data_dir: str, model: str = plan.PLAN_
     return plan.model_errors_for(_current_errors(spark, data_dir), model)
 
 
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On how many SKUs each model's saved errors are smaller than the naive baseline's."""
+    return metrics.compare_with_baseline(_current_errors(spark, data_dir), NAIVE)
+
+
 def _stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.demand_stats(sales_panel(spark, data_dir))
 
@@ -150,6 +156,18 @@ model_rmse AS (SELECT sku_id, rmse FROM current_errors WHERE model = 'RandomFore
 
 LOAD_REPORTED_ERRORS_SQL = f"WITH {LATEST_ERRORS_CTE} SELECT * FROM current_errors"
 
+MODEL_COMPARISON_SQL = f"""WITH {LATEST_ERRORS_CTE},
+clean AS (
+    SELECT sku_id, model, CASE WHEN NOT isnan(mae) THEN mae END AS mae, CASE WHEN NOT isnan(rmse) THEN rmse END AS rmse,
+           CASE WHEN NOT isnan(mape_pct) THEN mape_pct END AS mape
+    FROM current_errors)
+SELECT m.model, count(*) AS n_skus,
+       count(*) FILTER (m.mae IS NOT NULL AND b.mae IS NOT NULL) AS mae_compared, count(*) FILTER (m.mae < b.mae) AS mae_better,
+       count(*) FILTER (m.rmse IS NOT NULL AND b.rmse IS NOT NULL) AS rmse_compared, count(*) FILTER (m.rmse < b.rmse) AS rmse_better,
+       count(*) FILTER (m.mape IS NOT NULL AND b.mape IS NOT NULL) AS mape_compared, count(*) FILTER (m.mape < b.mape) AS mape_better
+FROM clean m LEFT JOIN clean b ON b.sku_id = m.sku_id AND b.model = 'Naive Baseline'
+WHERE m.model <> 'Naive Baseline' GROUP BY m.model"""
+
 MODEL_ERRORS_FOR_SQL = f"""WITH {LATEST_ERRORS_CTE}
 SELECT sku_id, mae, rmse, mape_pct, reported_at FROM current_errors WHERE model = 'RandomForest'"""
 

@@ -75,6 +75,14 @@ OUTSIDE_FORECASTS = _schema(
     ("issued_at", TimestampNTZType()),
 )
 
+STOCK_COUNTS = _schema(
+    ("sku_id", StringType()),
+    ("store_code", StringType()),
+    ("on_hand", LongType()),
+    ("on_order", LongType()),
+    ("counted_at", TimestampNTZType()),
+)
+
 # Output tables.
 
 METRICS = _schema(
@@ -124,4 +132,5 @@ TABLE_SCHEMAS = {
     "categories": CATEGORIES,
     "reported_errors": REPORTED_ERRORS,
     "outside_forecasts": OUTSIDE_FORECASTS,
+    "stock_counts": STOCK_COUNTS,
 }

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["daily_sales", "order_lines", "products", "categories", "reported_errors", "outside_forecasts"]
+TABLES = ["daily_sales", "order_lines", "products", "categories", "reported_errors", "outside_forecasts", "stock_counts"]
 
 
 def run_sql(sql: str, data_dir: str) -> pd.DataFrame:
