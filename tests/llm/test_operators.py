@@ -229,6 +229,21 @@ def test_license_notices_in_other_spellings(spark, none):
     assert licenses.find_licenses(none).count() == 0
 
 
+def test_full_license_texts_under_any_usual_heading(spark):
+    body = {name: (licenses.TEXTS / f"{name}.txt").read_text() for name in ("MIT", "ISC", "BSD-3-Clause", "Apache-2.0", "GPL-3.0")}
+    wrapped = body["ISC"].replace("\n", " ").replace(" copyright notice", "\ncopyright notice")
+    named = re.sub(r"(?i)neither the name of .*?\snor", "Neither the name of Example Inc. nor", body["BSD-3-Clause"], flags=re.S)
+    texts = [
+        ("MIT", f"The MIT License (MIT)\n\nCopyright (c) 2020 Someone\n\n{body['MIT']}"), ("MIT", body["MIT"]), ("ISC", f"ISC License\n\nCopyright Someone\n\n{wrapped}"),
+        ("BSD-3-Clause", f"Copyright 2020, Example Inc.\nAll rights reserved.\n\n{named}"), ("Apache-2.0", body["Apache-2.0"]), ("Apache-2.0", body["Apache-2.0"].split("APPENDIX")[0]), ("GPL-3.0", body["GPL-3.0"]),
+    ]
+    found = licenses.find_licenses(spark.createDataFrame([(n, t) for n, (_, t) in enumerate(texts)], "doc_id int, text string")).where("part = 'text'")
+    assert {(r.doc_id, r.license_id) for r in found.collect()} == {(n, name) for n, (name, _) in enumerate(texts)}
+    lines = ["copyright notice and this permission notice", "(c) You must retain all notices", "Copyright 2020 Someone", "(c) Someone", "© Someone"]
+    kept = spark.createDataFrame([(t,) for t in lines], "text string").select(licenses.canonical(F.col("text"))).collect()
+    assert [bool(r[0]) for r in kept] == [True, True, False, False, False]
+
+
 def test_token_totals_follow_changes_and_ignore_repeated_batches(spark, none):
     path = tempfile.mkdtemp(prefix="shelfcast-tokens-") + "/rollup"
     schema = "change string, source string, lang string, text string"
