@@ -2,7 +2,7 @@
 
 Regular expressions propose spans. Validators confirm them: the Luhn sum of a
 card number, the remainder modulo 97 of an account number, the parts of an
-address. Every confirmed span has a score, which words just before it can
+address. Every confirmed span has a score, which words close to it can
 raise; kinds that are ambiguous by themselves need such a word to be reported.
 
 The patterns start only where a match can begin and never go back over what
@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 40
+#: So many matches, of two characters at least, fill the context.
+CONTEXT_PARTS = CONTEXT_CHARS // 2
 CONTEXT_BONUS = 0.3
 LEAST_SCORE = 0.5
 BLOCK = 256
@@ -58,6 +60,15 @@ class Kind:
     context: str
 
 
+#: Length of an account number by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV", 22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(f"(?:{codes})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}(?![A-Za-z0-9])" for length, codes in IBAN_LENGTHS.items())
+#: Of other countries: without spaces, in groups of four with a shorter last one, or as far as it goes.
+_OTHER_IBAN = "[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}+|(?: [A-Z0-9]{4}){2,7}+(?: [A-Z0-9]{1,3})?+|(?: ?[A-Z0-9]){11,30}+)(?![A-Za-z0-9])"
 _PART = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 _LOCAL = "[A-Za-z0-9._%+-]"
 #: The first four are always reported when confirmed; the order breaks ties of the start.
@@ -67,24 +78,49 @@ KINDS = (
     Kind("ip", ".", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", lambda m: m.rlike(rf"^(?:{_PART}|0++)(?:\.(?:{_PART}|0++)){{3}}$"), 0.6, r"\bip\b|address|host|server"),
     Kind("card", "", "[0-9](?:[ -]?[0-9])++", lambda m: F.when(_digit_count(m, 12, 19), passes_luhn(m)).otherwise(False), 0.7, "card|visa|credit|pay"),
     Kind("phone", "+", r"\+[0-9][ ().0-9-]+[0-9]", lambda m: _digit_count(m, 9, 15), 0.6, "phone|call|tel|mobile|fax"),
-    Kind("iban", "", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", passes_mod97, 0.7, "iban|account|bank"),
+    Kind("iban", "", rf"(?<![A-Za-z0-9])(?:{_IBAN}|{_OTHER_IBAN})", passes_mod97, 0.7, "iban|account|bank"),
     Kind("national_id", "-", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda m: ~m.rlike("^(?:000|666|9)|-00-|-0000$"), 0.3, r"\bssn\b|social security|national id"),
     Kind("secret", "", r"(?i)\b(?:password|passwd|secret|token|api_?key) ?[=:] ?[\"']?[A-Za-z0-9_/+.-]{8,}+", lambda m: F.lit(True), 0.7, "login|user|key"),
 )
 BASE_KINDS = tuple(k.name for k in KINDS[:4])
 
 
-def _proposed(text: Column, kind: Kind) -> tuple[Column, Column]:
-    """The stretches of text before each match and after the last, and the matches."""
-    return F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _proposed(text: Column, kind: Kind) -> Column:
+    """The text in parts: what lies before a match, the match (null in the last part), and whether words close to it explain it."""
+    words = F.lower(text).rlike(kind.context)
+    found = F.struct(F.split(text, kind.pattern, -1).alias("before"), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("matches"), words.alias("words"))
+
+    def explained(part: Column) -> Column:
+        return F.lower(part).rlike(kind.context)
+
+    def parts(found: Column) -> Column:
+        joined = F.zip_with(found["before"], found["matches"], lambda b, m: F.concat(b, F.coalesce(m, F.lit(""))))
+        ends = _bound(joined, lambda j: F.struct(
+            F.transform(j, lambda p: F.substring(p, 1, CONTEXT_CHARS)).alias("first"), F.transform(j, lambda p: F.substring(p, -CONTEXT_CHARS, CONTEXT_CHARS)).alias("last"),
+        ))
+
+        def part(ends: Column, before: Column, i: Column) -> Column:
+            earlier = F.slice(ends["last"], F.greatest(i - CONTEXT_PARTS, F.lit(0)) + 1, F.least(i, F.lit(CONTEXT_PARTS)))
+            left = F.substring(F.concat(F.array_join(earlier, ""), before), -CONTEXT_CHARS, CONTEXT_CHARS)
+            right = F.substring(F.array_join(F.slice(ends["first"], i + 2, CONTEXT_PARTS), ""), 1, CONTEXT_CHARS)
+            near = F.when(found["words"], explained(left) | explained(right)).otherwise(False)
+            return F.struct(before.alias("before"), F.get(found["matches"], i).alias("match"), near.alias("near"))
+
+        return _bound(ends, lambda e: F.transform(found["before"], lambda b, i: part(e, b, i)))
+
+    return _bound(found, parts)
 
 
 def _may_hold(text: Column, kind: Kind) -> Column:
     return F.contains(text, F.lit(kind.hint)) & text.rlike(kind.pattern) if kind.hint else text.rlike(kind.pattern)
 
 
-def _score(kind: Kind, before: Column) -> Column:
-    near = F.lower(F.right(before, F.lit(CONTEXT_CHARS))).rlike(kind.context)
+def _score(kind: Kind, near: Column) -> Column:
     return F.lit(kind.score) + F.when(near, CONTEXT_BONUS).otherwise(0.0)
 
 
@@ -126,12 +162,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
 
     def proposals(kind: Kind) -> Column:
-        before, matches = _proposed(text, kind)
-        part = F.zip_with(before, matches, lambda b, m: F.struct(
-            F.length(b).cast("bigint").alias("gap"), F.length(m).cast("bigint").alias("length"),
-            F.coalesce(kind.confirmed(m), F.lit(False)).alias("confirmed"), _score(kind, b).alias("score"),
+        part = F.transform(F.filter(_proposed(text, kind), lambda p: p["match"].isNotNull()), lambda p: F.struct(
+            F.length(p["before"]).cast("bigint").alias("gap"), F.length(p["match"]).cast("bigint").alias("length"),
+            F.coalesce(kind.confirmed(p["match"]), F.lit(False)).alias("confirmed"), _score(kind, p["near"]).alias("score"),
         ))
-        return F.when(_may_hold(text, kind), F.filter(part, lambda p: p["length"].isNotNull())).otherwise(F.array()).alias(kind.name)
+        return F.when(_may_hold(text, kind), part).otherwise(F.array()).alias(kind.name)
 
     found = docs.select("doc_id", *map(proposals, KINDS))
     spans = [_reported(F.col(kind.name), place, kind.name) for place, kind in enumerate(KINDS)]
@@ -142,15 +177,15 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with every reported span of ``text`` replaced by its kind in brackets; all other columns stay as they are."""
     for kind in KINDS:
         text = F.col("text")
-        before, matches = _proposed(text, kind)
-        docs = docs.withColumn("text", F.when(_may_hold(text, kind), F.array_join(F.zip_with(before, matches, _masking(kind)), "")).otherwise(text))
+        docs = docs.withColumn("text", F.when(_may_hold(text, kind), F.array_join(F.transform(_proposed(text, kind), _masking(kind)), "")).otherwise(text))
     return docs
 
 
-def _masking(kind: Kind) -> Callable[[Column, Column], Column]:
-    def masked(before: Column, match: Column) -> Column:
-        hit = F.coalesce(kind.confirmed(match), F.lit(False)) & (_score(kind, before) >= LEAST_SCORE)
-        return F.concat(before, F.when(match.isNull(), "").when(hit, f"[{kind.name.upper()}]").otherwise(match))
+def _masking(kind: Kind) -> Callable[[Column], Column]:
+    def masked(part: Column) -> Column:
+        match = part["match"]
+        hit = F.coalesce(kind.confirmed(match), F.lit(False)) & (_score(kind, part["near"]) >= LEAST_SCORE)
+        return F.concat(part["before"], F.when(match.isNull(), "").when(hit, f"[{kind.name.upper()}]").otherwise(match))
 
     return masked
 

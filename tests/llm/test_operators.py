@@ -181,6 +181,20 @@ def test_validators_and_context_decide_what_is_masked(spark):
     assert masked == ["Pay [IBAN] now", texts[1], "her ssn [NATIONAL_ID]", texts[3], "write to [EMAIL]"]
 
 
+def test_account_numbers_before_capitals_and_lists_of_national_ids(spark):
+    # Made-up numbers.
+    masked = {
+        "DE89370400440532013000 Please pay": "[IBAN] Please pay",
+        "DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX": "[IBAN] BIC COBADEFFXXX",
+        "her ssn 123-45-6789, his 223-45-6789": "her ssn [NATIONAL_ID], his [NATIONAL_ID]",
+        "123-45-6789 (SSN)": "[NATIONAL_ID] (SSN)",
+        f"ssn 123-45-6789{' and' * 12} 223-45-6789": f"ssn [NATIONAL_ID]{' and' * 12} 223-45-6789",
+    }
+    table = spark.createDataFrame(list(enumerate(masked)), "doc_id int, text string")
+    assert [r.text for r in personal_data.mask_personal_data(table).orderBy("doc_id").collect()] == list(masked.values())
+    assert [len(r.spans) for r in personal_data.find_personal_data(table).orderBy("doc_id").collect()] == [1, 1, 2, 1, 1]
+
+
 def test_edited_benchmark_items_are_found_and_other_texts_are_not(spark, docs, none):
     rng = random.Random(9)
     items = [(n, " ".join(f"{rng.choice('bcdfg')}{rng.randrange(400)}" for _ in range(30))) for n in range(20)] + [(50, None), (51, ""), (52, "the of")]
