@@ -1,7 +1,7 @@
 """Benchmark decontamination: documents that hold a benchmark item, also in edited form.
 
 Runs of three words link documents to items. Only each item's rarer runs count,
-by how often they occur in the whole corpus, so that stock phrases start no
+by how often they occur in the whole corpus, and at least two, so that stock phrases start no
 comparison. Where a document holds two of them about as far apart as the item
 does, that passage is aligned with the item word by word (Smith-Waterman), and
 the best local alignment, as a share of the item's length, is the score.
@@ -96,12 +96,15 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, least_score: f
     found = spark.read.parquet(f"{work}/found")
 
     common = found.groupBy("run").agg(F.count(F.lit(1)).alias("uses"))
-    rank = F.percent_rank().over(Window.partitionBy("item_id").orderBy("uses", "run"))
-    seeds = item_runs.join(common, "run").withColumn("rank", rank).where(F.col("rank") <= SEED_SHARE)
-    meet = found.join(seeds.select("run", "item_id", F.col("place").alias("item_place")), "run")
+    own = Window.partitionBy("item_id")
+    rarest = own.orderBy("uses", "run")
+    counted = item_runs.withColumn("needed", F.least(F.count(F.lit(1)).over(own), F.lit(SEEDS_TOGETHER)))  # an item of three words has a single run
+    ranked = counted.join(common, "run").withColumn("rank", F.percent_rank().over(rarest)).withColumn("number", F.row_number().over(rarest))
+    seeds = ranked.where((F.col("rank") <= SEED_SHARE) | (F.col("number") <= SEEDS_TOGETHER))
+    meet = found.join(seeds.select("run", "item_id", "needed", F.col("place").alias("item_place")), "run")
     stretch = F.floor((F.col("place") - F.col("item_place")) / SHIFT)
     near = meet.withColumn("stretch", F.explode(F.array(stretch, stretch + 1)))  # two close seeds share a stretch
-    passages = near.groupBy("doc_id", "item_id", "stretch").agg(F.size(F.collect_set("item_place")).alias("seeds")).where(F.col("seeds") >= SEEDS_TOGETHER)
+    passages = near.groupBy("doc_id", "item_id", "stretch", "needed").agg(F.size(F.collect_set("item_place")).alias("seeds")).where("seeds >= needed")
     wanted_passages = passages.join(items.withColumnRenamed("text", "item"), "item_id").groupBy("doc_id").agg(
         F.collect_list(F.struct("item_id", "item", "stretch")).alias("passages")
     )

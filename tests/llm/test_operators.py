@@ -212,6 +212,12 @@ def test_edited_benchmark_items_are_found_and_other_texts_are_not(spark, docs, n
     assert decontaminate.contaminated_documents(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_and_items_with_two_known_runs_are_found(spark):
+    benchmark = spark.createDataFrame([(1, "amber violin harbour"), (2, "seven quiet copper lanterns"), (3, "one two three four x six seven")], "item_id bigint, text string")
+    table = spark.createDataFrame([(1, "an amber violin harbour here"), (2, "the seven quiet copper lanterns"), (3, "so one two three four y six z")], "doc_id bigint, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.contaminated_documents(table, benchmark).collect()} == {(1, 1), (2, 2), (3, 3)}
+
+
 def test_vector_links_equal_a_comparison_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vector_links, "CELL_VECTORS", 40)
     monkeypatch.setattr(vector_links, "BLOCK_VECTORS", 30)
