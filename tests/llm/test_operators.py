@@ -295,3 +295,8 @@ def test_pipeline_stages_keep_clean_documents_and_the_columns(spark, docs, rows)
     packed = corpus_pipeline.run(spark, folder)
     assert packed.select("doc_id").distinct().count() == 82
     assert packed.agg(F.sum(F.length("ids")) == 4 * F.sum("length")).first()[0]
+
+
+def test_unlabelled_corpus_keeps_every_text_with_a_letter(spark):
+    table = spark.createDataFrame([(1, "some words", None), (2, "東京", None), (3, "12 !", None), (4, None, None)], "doc_id bigint, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, table, "").collect()) == [1, 2]
