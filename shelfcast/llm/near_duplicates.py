@@ -55,22 +55,22 @@ def _signature(shingles: np.ndarray, factors: np.ndarray, offsets: np.ndarray) -
     return least.view(np.int32)
 
 
-def _signed(docs: DataFrame, width: int) -> DataFrame:
+def _signed(docs: DataFrame, width: int, places: int = SIGNATURE, seed: int = 5) -> DataFrame:
     """doc_id, digest of the shingle set, number of shingles and signature; a text without words has no digest."""
-    rng = np.random.default_rng(5)
-    factors = rng.integers(1 << 31, size=SIGNATURE, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-    offsets = rng.integers(1 << 32, size=SIGNATURE, dtype=np.uint32)
+    rng = np.random.default_rng(seed)
+    factors = rng.integers(1 << 31, size=places, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    offsets = rng.integers(1 << 32, size=places, dtype=np.uint32)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches):
-            digests, sizes, signatures = [], [], np.zeros((len(texts), SIGNATURE), dtype=np.int32)
+            digests, sizes, signatures = [], [], np.zeros((len(texts), places), dtype=np.int32)
             for row, text in enumerate(texts):
                 shingles = shingle_set(text, width)
                 sizes.append(len(shingles))
                 digests.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
                 if len(shingles):
                     signatures[row] = _signature(shingles, factors, offsets)
-            columns = [part.column("doc_id"), pa.array(digests, pa.binary()), pa.array(sizes, pa.int64()), list_column(signatures, SIGNATURE)]
+            columns = [part.column("doc_id"), pa.array(digests, pa.binary()), pa.array(sizes, pa.int64()), list_column(signatures, places)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "digest", "shingles", "signature"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(sign, "doc_id bigint, digest binary, shingles bigint, signature array<int>")
@@ -81,14 +81,20 @@ def _token(path: Column, place: Column) -> Column:
     return F.xxhash64(path, place, F.get("signature", place))
 
 
-def _buckets(texts: DataFrame, batch: range, work: str) -> tuple[DataFrame, DataFrame]:
+def _buckets(texts: DataFrame, batch: range, depth: int, places: int, work: str) -> tuple[DataFrame, DataFrame]:
     """Every text's final bucket in each run of the batch, if it shares it with others, and the longer paths.
 
     The first table has node, run, bucket, members and words; the second has
-    node and run, once for every token that was sampled after the first.
+    node and run, once for every token that was sampled after the first. Every
+    run has ``depth`` of the signature's ``places`` for itself, and goes on to
+    those of the next run only on a longer path.
     """
     spark = texts.sparkSession
-    first = F.explode(F.transform(F.sequence(F.lit(batch.start), F.lit(batch.stop - 1)), lambda r: F.struct(r.alias("run"), _token(r, r % SIGNATURE).alias("bucket"))))
+
+    def place(run: Column, level: int) -> Column:
+        return F.pmod((run - batch.start) * depth + level, F.lit(places)).cast("int")
+
+    first = F.explode(F.transform(F.sequence(F.lit(batch.start), F.lit(batch.stop - 1)), lambda r: F.struct(r.alias("run"), _token(r, place(r, 0)).alias("bucket"))))
     opened = texts.select("node", "shingles", first.alias("at")).select("node", "shingles", "at.run", "at.bucket")
     found, longer, level = None, opened.select("node", "run").where(F.lit(False)), 0
     while True:
@@ -101,10 +107,8 @@ def _buckets(texts: DataFrame, batch: range, work: str) -> tuple[DataFrame, Data
         if large.isEmpty():
             return found.drop("shingles"), longer
         level += 1
-        # Sample one more token for each large bucket, and see how often two members share it. An odd step meets every place before one comes again.
-        step = F.pmod(F.xxhash64("run"), F.lit(SIGNATURE // 2)) * 2 + 1
-        place = F.pmod(F.col("run") + step * level, F.lit(SIGNATURE)).cast("int")
-        split = large.join(texts.select("node", "signature"), "node").withColumn("next", _token(F.col("bucket"), place)).drop("signature")
+        # Sample one more token for each large bucket, and see how often two members share it.
+        split = large.join(texts.select("node", "signature"), "node").withColumn("next", _token(F.col("bucket"), place(F.col("run"), level))).drop("signature")
         split.write.parquet(f"{work}/split{level}")
         split = spark.read.parquet(f"{work}/split{level}")
         alike = split.groupBy("bucket", "next", "members").count().groupBy("bucket").agg(F.sum((F.col("count") / F.col("members")) ** 2).alias("alike"))
@@ -115,32 +119,44 @@ def _buckets(texts: DataFrame, batch: range, work: str) -> tuple[DataFrame, Data
         longer = longer.unionByName(opened.select("node", "run"))
 
 
-def _all_buckets(texts: DataFrame, threshold: float, recall: float, work: str) -> tuple[DataFrame, int]:
+def _all_buckets(texts: DataFrame, docs: DataFrame, width: int, threshold: float, recall: float, work: str) -> tuple[DataFrame, int]:
     """The buckets of as many runs as the recall takes, and the number of runs.
 
     A pair at the threshold stays together over a path of ``n`` tokens with a
     chance of ``threshold ** n``. One batch of runs is enough for paths of up to
-    two tokens; texts whose paths were longer go on to the next batch.
+    two tokens; texts whose paths were longer go on to the next batch, with a
+    new signature from other hash functions. Runs are independent as long as
+    they sample different places, so a run whose path was longer than its own
+    places does not count, and the next signature has more of them.
     """
     spark = texts.sparkSession
     size = math.ceil(math.log(1 - recall) / math.log(1 - threshold**2))
     short = math.log(1 - threshold)
+    places, depth = SIGNATURE, max(1, SIGNATURE // size)
     going, missed, found, done = texts, texts.select("node", F.lit(0.0).alias("missed")), None, 0
     while True:
         folder = f"{work}/runs{done}"
-        buckets, longer = _buckets(going, range(done, done + size), folder)
+        buckets, longer = _buckets(going, range(done, done + size), depth, places, folder)
         buckets.write.parquet(f"{folder}/buckets")
         buckets = spark.read.parquet(f"{folder}/buckets")
         found = buckets if found is None else found.unionByName(buckets)
         done += size
         tokens = longer.groupBy("node", "run").agg((F.count(F.lit(1)) + 1).alias("tokens"))
-        extra = tokens.groupBy("node").agg(F.sum(F.log(1 - F.pow(F.lit(threshold), F.col("tokens"))) - short).alias("extra"))
+        apart = F.when(F.col("tokens") <= depth, F.log(1 - F.pow(F.lit(threshold), F.col("tokens")))).otherwise(0.0)
+        extra = tokens.groupBy("node").agg(F.sum(apart - short).alias("extra"), F.max("tokens").alias("longest"))
         chance = (F.col("missed") + size * short + F.col("extra")).alias("missed")
-        missed.join(extra, "node").select("node", chance).where(F.col("missed") > math.log(1 - recall)).write.parquet(f"{folder}/missed")
+        missed.select("node", "missed").join(extra, "node").select("node", chance, "longest").where(F.col("missed") > math.log(1 - recall)).write.parquet(f"{folder}/missed")
         missed = spark.read.parquet(f"{folder}/missed")
-        if missed.isEmpty():
+        longest = missed.agg(F.max("longest")).first()[0]
+        if longest is None:
             return found, done
-        going = texts.join(missed, "node", "left_semi")
+        if longest > depth:
+            depth = 2 * longest
+            places = size * depth
+        again = texts.join(missed, "node", "left_semi").select("node", "digest")
+        fresh = _signed(docs.join(again.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"), width, places, 5 + done)
+        fresh.withColumnRenamed("doc_id", "node").join(again, ["node", "digest"], "left_semi").dropDuplicates(["node", "digest"]).write.parquet(f"{folder}/signed")
+        going = spark.read.parquet(f"{folder}/signed")
 
 
 def _first_meeting(buckets: np.ndarray, run: int, pairs: np.ndarray) -> np.ndarray:
@@ -197,7 +213,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, width:
     copies.write.parquet(f"{work}/texts")
     texts = spark.read.parquet(f"{work}/texts")
 
-    buckets, runs_ = _all_buckets(texts, threshold, recall, work)
+    buckets, runs_ = _all_buckets(texts, docs, width, threshold, recall, work)
     paths = buckets.groupBy("node").agg(*(F.max(F.when(F.col("run") == r, F.col("bucket"))).alias(f"b{r}") for r in range(runs_)))
     paths = paths.select("node", F.array(*(F.coalesce(f"b{r}", F.lit(0).cast("long")) for r in range(runs_))).alias("buckets"))
     members = buckets.join(texts.select("node", "copies", "signature").join(paths, "node"), "node")

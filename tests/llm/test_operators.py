@@ -148,6 +148,22 @@ def test_texts_that_share_a_passage_take_longer_paths_and_more_runs(spark, monke
     assert taken[0][1] > 10 and 1 <= min(links) < 5
 
 
+def test_runs_with_paths_of_ten_tokens_sample_places_of_their_own(spark, monkeypatch):
+    taken = []
+
+    def ten_tokens(texts, batch, depth, places, work):
+        taken.append((len(batch) * depth <= places and depth >= 10, set(texts.first()["signature"])))
+        runs = spark.range(batch.start, batch.stop).select(F.col("id").alias("run"))
+        return runs.limit(0), texts.select("node").crossJoin(runs).crossJoin(spark.range(9)).select("node", "run")
+
+    monkeypatch.setattr(near_duplicates, "_buckets", ten_tokens)
+    docs = spark.createDataFrame([(1, _prose(random.Random(1)))], "doc_id bigint, text string")
+    texts = near_duplicates._signed(docs, 5).withColumnRenamed("doc_id", "node")
+    near_duplicates._all_buckets(texts, docs, 5, 0.8, 0.9, tempfile.mkdtemp(prefix="shelfcast-runs-"))
+    assert len(taken) >= 7 and all(own for own, _ in taken)
+    assert all(len(a & b) <= 2 for (_, a), (_, b) in itertools.combinations(taken, 2))
+
+
 def test_personal_data_equals_plain_expressions(spark, docs, none):
     rng = random.Random(2)
     parts = ["a", "@", ".", "1", "45", "+", " ", "-", "(", ")", "b.c", "é", "_", "😀", "4111111111111111", "0", "%"]
