@@ -55,12 +55,12 @@ def _anchors(points: np.ndarray) -> np.ndarray:
     return owner
 
 
-def _merged(centres: np.ndarray, radii: np.ndarray, counts: np.ndarray, one: int) -> tuple[np.ndarray, np.ndarray]:
-    """Centre and radius of the balls that ball ``one`` would form with each other."""
-    both = counts + counts[one]
-    centre = (centres * counts[:, None] + centres[one] * counts[one]) / both[:, None]
-    radius = np.maximum(_distances(centre, centres[one]) + radii[one], np.sqrt(((centre - centres) ** 2).sum(axis=1)) + radii)
-    return centre, radius
+def _merged(one: tuple, other: tuple) -> tuple[np.ndarray, np.ndarray]:
+    """Centres and radii of the balls around pairs of balls, each given as (centres, radii, sizes)."""
+    (p, r, n), (q, s, m) = one, other
+    gap = q - p
+    apart, share = np.sqrt((gap * gap).sum(axis=-1)), m / (n + m)
+    return p + gap * share[..., None], np.maximum(apart * share + r, apart * (1 - share) + s)
 
 
 def _grow(points: np.ndarray, members: np.ndarray, balls: list) -> int:
@@ -77,18 +77,15 @@ def _grow(points: np.ndarray, members: np.ndarray, balls: list) -> int:
             tops.append(len(balls) - 1)
     sizes = np.array([_size(balls, t) for t in tops], dtype=np.float64)
     centres, radii = np.array([balls[t][3] for t in tops]), np.array([balls[t][4] for t in tops])
-    cost = np.full((len(tops), len(tops)), np.inf)
-    for k in range(len(tops)):
-        cost[k] = _merged(centres, radii, sizes, k)[1]
-        cost[k, k] = np.inf
+    cost = _merged((centres[:, None], radii[:, None], sizes[:, None]), (centres, radii, sizes))[1]
+    np.fill_diagonal(cost, np.inf)
     for _ in range(len(tops) - 1):
         i, j = divmod(int(cost.argmin()), len(tops))
-        centre, radius = _merged(centres, radii, sizes, i)
-        balls.append((None, tops[i], tops[j], centre[j], radius[j]))
-        tops[i], centres[i], radii[i], sizes[i] = len(balls) - 1, centre[j], radius[j], sizes[i] + sizes[j]
-        live = np.isfinite(cost[i]) & (np.arange(len(tops)) != j)
+        centres[i], radii[i] = _merged((centres[i], radii[i], sizes[i]), (centres[j], radii[j], sizes[j]))
+        balls.append((None, tops[i], tops[j], centres[i].copy(), radii[i]))
+        tops[i], sizes[i] = len(balls) - 1, sizes[i] + sizes[j]
         cost[j], cost[:, j] = np.inf, np.inf
-        cost[i] = np.where(live, _merged(centres, radii, sizes, i)[1], np.inf)
+        cost[i] = np.where(np.isfinite(cost[i]), _merged((centres[i], radii[i], sizes[i]), (centres, radii, sizes))[1], np.inf)
         cost[:, i] = cost[i]
     return tops[i] if len(tops) > 1 else tops[0]
 
@@ -174,19 +171,12 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _search_leaves(parts: np.ndarray, balls: Balls, books: np.ndarray, leaf: np.ndarray, able: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Compares the vectors of each leaf with its remaining candidates, exactly."""
-    sizes, choices = balls.spans[leaf, 2] - balls.spans[leaf, 1], able.sum(axis=1)
-    places, owner = _ranges(balls.spans[leaf, 1], sizes), np.repeat(np.arange(len(leaf)), sizes)
-    if not len(places):
-        return places, places
-    listed, first = np.nonzero(able)[1], np.cumsum(choices) - choices
-    count = choices[owner]
-    entry, row = listed[_ranges(first[owner], count)], np.repeat(np.arange(len(places)), count)
-    tree = balls.spans[leaf, 0][owner]
-    points = parts[tree, balls.order[places]]
-    gap = points[row] - books[tree[row], entry]
-    squares = np.einsum("nd,nd->n", gap, gap)
-    starts = np.cumsum(count) - count
-    least = np.minimum.reduceat(squares, starts)
-    fits = np.where(squares == least[row], entry, books.shape[1])
-    return places, np.minimum.reduceat(fits, starts)
+    """Compares the vectors of each leaf with its remaining candidates, exactly: all products stay below 2^53."""
+    sizes, entries = balls.spans[leaf, 2] - balls.spans[leaf, 1], books.astype(np.float64)
+    squares, points = (entries * entries).sum(axis=2), parts.astype(np.float64)
+    found = [np.empty(0, dtype=np.int64)]
+    for (tree, start, end), may in zip(balls.spans[leaf, :3], able):
+        choice = np.flatnonzero(may)
+        own = points[tree, balls.order[start:end]]
+        found.append(choice[(squares[tree, choice] - 2 * (own @ entries[tree, choice].T)).argmin(axis=1)])
+    return _ranges(balls.spans[leaf, 1], sizes), np.concatenate(found)

@@ -23,8 +23,8 @@ from shelfcast.llm.sums import is_finite_vector, sums_by_cell, whole_components
 from shelfcast.operators.joins import join_dimension
 from shelfcast.session import run_dir
 
-#: Larger whole numbers are held to this, so that the squared distance of a whole vector fits a long.
-LARGEST = 1 << 24
+#: Larger whole numbers are held to this, so that products of pieces are exact in double precision.
+LARGEST = 1 << 22
 BLOCK_VECTORS = 4096
 TREES = "pieces array<int>, places array<int>, spans array<int>, centres array<double>, radii array<double>, sums array<bigint>"
 
@@ -51,7 +51,7 @@ def encode_vectors(embeddings: DataFrame, parts: int = 16, entries: int = 64, ro
     The codes have one row for each vector: vec_id, label, code (array of entry
     numbers, one for each part) and error (squared distance to the coded
     vector). Vectors that are null or hold null or non-finite components are left
-    out. Components count as ``floor(scale * x)``, held to 2^24; if the length is
+    out. Components count as ``floor(scale * x)``, held to 2^22; if the length is
     no multiple of ``parts``, zeros fill the last part. Vectors must be as long
     as the one with the smallest vec_id; others are left out too. Codebooks
     start as the pieces of the vectors with the smallest vec_ids (null last).
