@@ -2,12 +2,13 @@
 
 A byte goes if a string of 50 bytes around it also starts in a document with a
 smaller id. Suffixes are dealt to buckets by an anchor in their first 50 bytes,
-and each bucket is sorted by itself (see ``suffixes``). Three passes keep the
-amount of text that moves small:
+and each bucket is sorted by itself (see ``suffixes``). Three steps keep the
+amount of data that moves small:
 
 1. Anchors that occur in two documents are found from their hashes alone.
 2. Only the text around such anchors is dealt to buckets and sorted there.
-3. The documents meet their repeated stretches and lose them.
+3. The documents meet their repeated ranges and lose them. They were dealt to
+   tasks for the second step already and are not moved again.
 
 Copies inside one slice of a task are settled on the spot and only the first of
 them is compared with the rest of the table, so a passage that very many
@@ -26,12 +27,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import SLICE_BYTES, group_bounds, whole_groups
 from shelfcast.llm.suffixes import LENGTH, anchored_runs, starts_elsewhere
-from shelfcast.session import run_dir
 
 TASK_BYTES = 64 << 20
 #: Rows without an id come after all others.
 NO_ID = (1 << 63) - 1
-KEY = ["doc", "text_hash"]
+#: A document and, should several texts share its id, a hash that tells them apart.
+KEY, KEY_TYPES = ["doc", "text_hash"], "doc bigint, text_hash int"
+HALF = np.uint64(32)
 
 
 def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
@@ -44,176 +46,164 @@ def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(held), dtype=np.uint8), np.cumsum([len(t) for t in held], dtype=np.int64)
 
 
-def _slices(table: pa.Table | pa.RecordBatch, keys: np.ndarray) -> Iterator[pa.Table | pa.RecordBatch]:
-    """Parts of about 4 MB of text that never cut a run of equal keys."""
-    bounds = group_bounds(keys) if len(keys) else np.zeros(1, dtype=np.int64)
-    lengths = np.asarray(pc.fill_null(pc.binary_length(table.column("text")), 0))
-    sizes = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-    start = 0
-    while start < len(bounds) - 1:
-        stop = max(start + 1, int(np.searchsorted(sizes[bounds], sizes[bounds[start]] + SLICE_BYTES, side="right")) - 1)
-        yield table.slice(bounds[start], bounds[stop] - bounds[start])
-        start = stop
+def _text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows in slices of about 4 MB of text, each in the order of the ids."""
+    for batch in batches:
+        ends, start = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(), dtype=np.int64), 0
+        while start < batch.num_rows:
+            stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + SLICE_BYTES, side="right")))
+            part = batch.slice(start, stop - start)
+            yield part.take(pc.sort_indices(part.column("doc")))
+            start = stop
 
 
 def _anchors_of(parts: int):
     """Hashes of each document's anchors, dealt to ``parts``; those in two documents of a slice are known to repeat."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in _slices(batch, np.arange(batch.num_rows)):
-                piece = piece.take(pc.sort_indices(piece.column("doc")))
-                doc, text_hash = piece.column("doc").to_numpy(), piece.column("text_hash").to_numpy()
-                row, _, _, gram = anchored_runs(*_joined(piece.column("text")))
-                order = np.lexsort((row, gram))
-                row, gram = row[order], gram[order]
-                single = np.ones(len(row), dtype=bool)
-                single[1:] = (row[1:] != row[:-1]) | (gram[1:] != gram[:-1])
-                row, gram = row[single], gram[single]
-                if not len(row):
-                    continue
-                bounds = group_bounds(gram)
-                sizes = np.diff(bounds)
-                known = np.repeat(doc[row[bounds[1:] - 1]] != doc[row[bounds[:-1]]], sizes)
-                asked = ~known
-                asked[bounds[:-1]] = True
-                part = (gram % np.uint64(parts)).astype(np.int32)
-                for chosen, settled in ((asked, False), (known, True)):
-                    r, g = row[chosen], gram[chosen]
-                    p = (doc[r] % parts).astype(np.int32) if settled else part[chosen]
-                    order = np.lexsort((p, r))
-                    r, g, p = r[order], g[order], p[order]
-                    if len(r):
-                        cuts = group_bounds(r * parts + p)
-                        of = r[cuts[:-1]]
-                        columns = [pa.array(p[cuts[:-1]]), pa.array(doc[of]), pa.array(text_hash[of]), pa.array(np.full(len(of), settled)), _lists(g.view(np.int64), np.diff(cuts))]
-                        yield pa.RecordBatch.from_arrays(columns, ["part", *KEY, "known", "grams"])
+        for piece in _text_slices(batches):
+            doc = piece.column("doc").to_numpy()
+            row, _, _, gram = anchored_runs(*_joined(piece.column("text")))
+            order = np.lexsort((row, gram))
+            row, gram = row[order], gram[order]
+            single = np.ones(len(row), dtype=bool)
+            single[1:] = (row[1:] != row[:-1]) | (gram[1:] != gram[:-1])
+            row, gram = row[single], gram[single]
+            if not len(row):
+                continue
+            bounds = group_bounds(gram)
+            known = np.repeat(doc[row[bounds[1:] - 1]] != doc[row[bounds[:-1]]], np.diff(bounds))
+            asked = ~known
+            asked[bounds[:-1]] = True
+            for chosen, settled in ((asked, False), (known, True)):
+                r, g = row[chosen], gram[chosen]
+                # What is settled only passes through; it is spread by document, not by anchor.
+                part = doc[r] % parts if settled else (g % np.uint64(parts)).astype(np.int64)
+                order = np.lexsort((part, r))
+                r, g, part = r[order], g[order], part[order]
+                if len(r):
+                    cuts = group_bounds(r * parts + part)
+                    of = pa.array(r[cuts[:-1]])
+                    columns = [pa.array(part[cuts[:-1]].astype(np.int32)), *(piece.column(k).take(of) for k in KEY), pa.array(np.full(len(of), settled))]
+                    yield pa.RecordBatch.from_arrays([*columns, _lists((g >> HALF).astype(np.uint32).view(np.int32), np.diff(cuts))], ["part", *KEY, "known", "grams"])
 
     return find
 
 
 def _repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keeps the anchors that occur in two documents; a task holds the hashes of one part, of bounded size."""
+    """Keeps the anchors that occur in two documents; a task holds the hashes of one part, of bounded size.
+
+    Half of a hash is enough here: the few anchors that only seem to repeat are sorted out later.
+    """
     held = []
     for batch in batches:
         known = batch.column("known")
         yield batch.filter(known).select([*KEY, "grams"])
         held.append(batch.filter(pc.invert(known)).select([*KEY, "grams"]))
-    asked = pa.Table.from_batches(held).combine_chunks() if held else None
+    asked = pa.Table.from_batches(held).combine_chunks().to_batches() if held else []
     if not asked:
         return
-    asked = asked.to_batches()[0]
-    sizes = asked.column("grams").value_lengths().to_numpy()
-    row, gram = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), asked.column("grams").flatten().to_numpy()
+    sizes = asked[0].column("grams").value_lengths().to_numpy()
+    row, gram = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), asked[0].column("grams").flatten().to_numpy()
     order = np.argsort(gram)
-    doc = asked.column("doc").to_numpy()[row[order]]
-    bounds = group_bounds(gram[order])
+    doc, bounds = asked[0].column("doc").to_numpy()[row[order]], group_bounds(gram[order])
     several = np.minimum.reduceat(doc, bounds[:-1]) != np.maximum.reduceat(doc, bounds[:-1])
     found = np.sort(order[np.repeat(several, np.diff(bounds))])
     if len(found):
         cuts = group_bounds(row[found])
-        chosen = asked.select(KEY).take(pa.array(row[found][cuts[:-1]]))
-        yield pa.RecordBatch.from_arrays([*chosen.columns, _lists(gram[found], np.diff(cuts))], [*KEY, "grams"])
-
-
-def _texts_with(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, pa.Table, np.ndarray]]:
-    """From rows sorted by document: texts, what was found about them, and the text that each finding belongs to."""
-    for table in whole_groups(batches, "doc"):
-        for part in _slices(table, table.column("doc").to_numpy()):
-            is_text = pc.is_valid(part.column("text"))
-            texts, found = part.filter(is_text), part.filter(pc.invert(is_text))
-            of = {key: n for n, key in reversed(list(enumerate(zip(*(texts.column(k).to_pylist() for k in KEY)))))}
-            yield texts, found, np.array([of[key] for key in zip(*(found.column(k).to_pylist() for k in KEY))], dtype=np.int64)
+        of = pa.array(row[found][cuts[:-1]])
+        yield pa.RecordBatch.from_arrays([*(asked[0].column(k).take(of) for k in KEY), _lists(gram[found], np.diff(cuts))], [*KEY, "grams"])
 
 
 def _shared_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text around repeated anchors, once for each slice; later documents of the slice are known to repeat it."""
-    for texts, found, of in _texts_with(batches):
-        if not len(found):
-            continue
-        holders = np.unique(of)
-        chosen = texts.take(pa.array(holders))
-        text, ends = _joined(chosen.column("text"))
-        doc, text_hash, begins = chosen.column("doc").to_numpy(), chosen.column("text_hash").to_numpy(), np.concatenate([[0], ends[:-1]])
+    """The text around repeated anchors, once for each slice, with its places in the first document that holds it.
+
+    Later documents of the slice are known to repeat it: their rows have no
+    ``stretch``, and ``places`` holds the start and end of the range.
+    """
+    for piece in _text_slices(batch.filter(pc.is_valid(batch.column("grams"))) for batch in batches):
+        text, ends = _joined(piece.column("text"))
+        doc, begins = piece.column("doc").to_numpy(), np.concatenate([[0], ends[:-1]]).astype(np.int64)
         row, first, last, gram = anchored_runs(text, ends)
-        lists = found.column("grams").combine_chunks()
-        marked = np.repeat(np.searchsorted(holders, of), lists.value_lengths().to_numpy()).astype(np.uint64)
-        mix = np.uint64(0x9E3779B97F4A7C15)
-        repeats = np.isin(gram ^ (row.astype(np.uint64) + np.uint64(1)) * mix, lists.flatten().to_numpy().view(np.uint64) ^ (marked + np.uint64(1)) * mix)
+        lists = piece.column("grams")
+        marked = np.repeat(np.arange(len(lists), dtype=np.uint64), lists.value_lengths().to_numpy())
+        repeats = np.isin(row.astype(np.uint64) << HALF | gram >> HALF, marked << HALF | lists.flatten().to_numpy().view(np.uint32))
         row, first, last, gram = row[repeats], first[repeats], last[repeats], gram[repeats]
-        held, whole, seen, settled = text.tobytes(), [], {}, []
+        whole, seen = text.tobytes(), {}
+        asked, places, stretches, settled = [], [], [], []
         for n, (r, a, b) in enumerate(zip(row.tolist(), first.tolist(), last.tolist())):
-            piece = held[a : b + LENGTH]
-            entry = seen.get(piece)
-            if entry is None:
-                seen[piece] = entry = (r, [])
-                whole.append((n, piece, entry[1]))
-            elif entry[0] != r:
-                if doc[entry[0]] < doc[r]:
-                    settled.append(n)
-                    continue
-                entry = (r, [])
-                whole.append((n, piece, entry[1]))
-            entry[1].append(a - int(begins[r]))
-        asked, settled = np.array([w[0] for w in whole], dtype=np.int64), np.array(settled, dtype=np.int64)
-        rows = np.concatenate([asked, settled])
-        places = [w[2] for w in whole] + [[int(a)] for a in first[settled] - begins[row[settled]]]
-        # What is settled only passes through the buckets; it is spread by place, not by anchor.
-        bucket = np.concatenate([gram[asked].view(np.int64), (doc[row[settled]] * 1_000_003 + first[settled]) ^ text_hash[row[settled]]])
-        columns = [pa.array(bucket), pa.array(doc[row[rows]]), pa.array(text_hash[row[rows]]), pa.array(places, pa.list_(pa.int64())), pa.array((last - first)[rows] + LENGTH)]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array([w[1] for w in whole] + [None] * len(settled), pa.binary())], ["bucket", *KEY, "places", "size", "stretch"])
+            stretch = whole[a : b + LENGTH]
+            holder, own = seen.get(stretch, (None, None))
+            if holder is not None and doc[holder] < doc[r]:
+                settled.append(n)
+                continue
+            if holder != r:
+                own = []
+                seen.setdefault(stretch, (r, own))
+                asked.append(n)
+                places.append(own)
+                stretches.append(stretch)
+            own.append(a - int(begins[r]))
+        asked, settled = np.array(asked, dtype=np.int64), np.array(settled, dtype=np.int64)
+        if len(settled):  # neighbouring runs become one range
+            cut = np.flatnonzero((np.diff(row[settled], prepend=-1) != 0) | (first[settled] != np.concatenate([[-1], last[settled[:-1]] + 1])))
+            to = last[settled[np.append(cut[1:], len(settled)) - 1]] + LENGTH
+            settled = settled[cut]
+            places += (np.stack([first[settled], to], axis=1) - begins[row[settled], None]).tolist()
+        of, kept = pa.array(row[np.concatenate([asked, settled])]), pa.array(stretches + [None] * len(settled), pa.binary())
+        bucket = np.concatenate([gram[asked] >> HALF, gram[settled] + first[settled].astype(np.uint64)]).astype(np.uint32).view(np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array(bucket), *(piece.column(k).take(of) for k in KEY), pa.array(places, pa.list_(pa.int32())), kept], ["bucket", *KEY, "places", "stretch"])
 
 
 def _repeated_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorts the suffixes of each bucket and returns the ranges that an earlier document holds."""
+    """Sorts the suffixes of each bucket and returns the ranges that an earlier document holds, start and end in one number."""
     for table in whole_groups(batches, "bucket"):
         settled = pc.is_null(table.column("stretch"))
         known, asked = table.filter(settled), table.filter(pc.invert(settled))
+        if len(known):
+            ends = known.column("places").combine_chunks().flatten().to_numpy().astype(np.int64).reshape(-1, 2)
+            yield _ranges(known, np.arange(len(known)), ends[:, 0], ends[:, 1])
         if len(asked):
             sizes = np.diff(group_bounds(asked.column("bucket").to_numpy()))
             asked = asked.filter(pa.array(np.repeat(sizes > 1, sizes)))
-        found = [(known, np.zeros(len(known), dtype=np.int64), known.column("size").to_numpy(), np.arange(len(known)))]
         if len(asked):
             text, ends = _joined(asked.column("stretch"))
-            windows = asked.column("size").to_numpy() - LENGTH + 1
-            row = np.repeat(np.arange(len(asked)), windows)
             begins = np.concatenate([[0], ends[:-1]])
+            windows = ends - begins - LENGTH + 1
+            row = np.repeat(np.arange(len(asked)), windows)
             inside = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
             gone = np.flatnonzero(starts_elsewhere(text, begins[row] + inside, asked.column("doc").to_numpy()[row]))
             if len(gone):
                 cut = np.flatnonzero((np.diff(gone, prepend=-2) != 1) | (np.diff(row[gone], prepend=-1) != 0))
-                found.append((asked, inside[gone[cut]], inside[gone[np.append(cut[1:], len(gone)) - 1]] + LENGTH, row[gone[cut]]))
-        for source, start, end, row in found:
-            if len(row):
-                chosen = source.select([*KEY, "places"]).take(pa.array(row)).combine_chunks()
-                places = chosen.column("places").combine_chunks()
+                start, end, row = inside[gone[cut]], inside[gone[np.append(cut[1:], len(gone)) - 1]] + LENGTH, row[gone[cut]]
+                places = asked.column("places").combine_chunks().take(pa.array(row))
                 times = places.value_lengths().to_numpy()
-                each, at = pa.array(np.repeat(np.arange(len(row)), times)), places.flatten().to_numpy()
-                columns = [chosen.column(k).combine_chunks().take(each) for k in KEY]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(at + np.repeat(start, times)), pa.array(at + np.repeat(end, times))], [*KEY, "start", "end"])
+                at = places.flatten().to_numpy().astype(np.int64)
+                yield _ranges(asked, np.repeat(row, times), at + np.repeat(start, times), at + np.repeat(end, times))
+
+
+def _ranges(table: pa.Table, row: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    keys = [table.column(k).combine_chunks().take(pa.array(row)) for k in KEY]
+    return pa.RecordBatch.from_arrays([*keys, pa.array(start << 32 | end)], [*KEY, "range"])
 
 
 def _without_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What is left of each text after its repeated ranges are taken out."""
-    for texts, found, of in _texts_with(batches):
-        text, ends = _joined(texts.column("text"))
+    for piece in _text_slices(batches):
+        text, ends = _joined(piece.column("text"))
         begins = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-        # A text that comes twice is listed once in ``of``; its other rows get the same ranges.
-        keys = list(zip(*(texts.column(k).to_pylist() for k in KEY)))
-        first = {key: n for n, key in reversed(list(enumerate(keys)))}
+        lists = piece.column("ranges")
+        both = lists.flatten().to_numpy()
+        shift = np.repeat(begins, pc.fill_null(lists.value_lengths(), 0).to_numpy())
         depth = np.zeros(len(text) + 1, dtype=np.int32)
-        np.add.at(depth, begins[of] + found.column("start").to_numpy(), 1)
-        np.add.at(depth, begins[of] + found.column("end").to_numpy(), -1)
+        np.add.at(depth, shift + (both >> 32), 1)
+        np.add.at(depth, shift + (both & 0xFFFFFFFF), -1)
         gone = np.cumsum(depth[:-1]) > 0
-        kept, removed, spans = [], [], []
-        for key in keys:
-            n = first[key]
-            own = gone[begins[n] : ends[n]]
-            kept.append(text[begins[n] : ends[n]][~own].tobytes())
-            removed.append(int(own.sum()))
-            spans.append(int(own[:1].sum() + (own[1:] & ~own[:-1]).sum()))
-        doc = texts.column("doc_id").combine_chunks()
-        yield pa.RecordBatch.from_arrays([doc, pa.array(ends - begins), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+        own = [gone[a:b] for a, b in zip(begins, ends)]
+        kept = [text[a:b][~g].tobytes() for a, b, g in zip(begins, ends, own)]
+        spans = [int(g[:1].sum() + (g[1:] & ~g[:-1]).sum()) for g in own]
+        columns = [piece.column("doc_id"), pa.array(ends - begins), pa.array([int(g.sum()) for g in own], pa.int64()), pa.array(spans, pa.int64())]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -228,26 +218,22 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     never remove anything from each other. Other columns are ignored, and an
     empty table gives no rows.
     """
-    spark, work = docs.sparkSession, run_dir(docs.sparkSession, "passages")
+    spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
-    texts = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.xxhash64(text).alias("text_hash"), text.cast("binary").alias("text"))
+    texts = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.hash(text).alias("text_hash"), text.cast("binary").alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // TASK_BYTES)
-    key = "doc bigint, text_hash bigint"
+    dealt = texts.repartition(parts, *KEY)
 
-    anchors = texts.drop("doc_id").mapInArrow(_anchors_of(parts), f"part int, {key}, known boolean, grams array<bigint>")
-    repeated = anchors.repartitionById(parts, "part").mapInArrow(_repeated_anchors, f"{key}, grams array<bigint>")
-    stretches = _by_document(texts.drop("doc_id"), repeated, parts).mapInArrow(_shared_stretches, f"bucket bigint, {key}, places array<bigint>, size bigint, stretch binary")
+    anchors = texts.mapInArrow(_anchors_of(parts), f"part int, {KEY_TYPES}, known boolean, grams array<int>")
+    repeated = anchors.repartitionById(parts, "part").mapInArrow(_repeated_anchors, f"{KEY_TYPES}, grams array<int>")
+    grams = repeated.repartition(parts, *KEY).groupBy(KEY).agg(F.flatten(F.collect_list("grams")).alias("grams"))
+    stretches = dealt.join(grams, KEY, "left").mapInArrow(_shared_stretches, f"bucket int, {KEY_TYPES}, places array<int>, stretch binary")
     buckets = stretches.repartition(parts, "bucket").sortWithinPartitions("bucket")
-    buckets.mapInArrow(_repeated_ranges, f"{key}, start bigint, end bigint").write.parquet(f"{work}/ranges")
-    ranges = spark.read.parquet(f"{work}/ranges")
+    found = buckets.mapInArrow(_repeated_ranges, f"{KEY_TYPES}, range bigint")
+    ranges = found.repartition(parts, *KEY).groupBy(KEY).agg(F.collect_list("range").alias("ranges"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return _by_document(texts, ranges, parts).mapInArrow(_without_ranges, f"doc_id {id_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
-
-
-def _by_document(texts: DataFrame, found: DataFrame, parts: int) -> DataFrame:
-    """Texts and what was found about them in one task for each document."""
-    return texts.unionByName(found, allowMissingColumns=True).repartition(parts, "doc").sortWithinPartitions("doc")
+    return dealt.join(ranges, KEY, "left").mapInArrow(_without_ranges, f"doc_id {id_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
