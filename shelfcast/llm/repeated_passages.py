@@ -121,7 +121,7 @@ def _shared_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     Later documents of the slice are known to repeat it: their rows have no
     ``stretch``, and ``places`` holds the start and end of the range.
     """
-    for piece in _text_slices(batch.filter(pc.is_valid(batch.column("grams"))) for batch in batches):
+    for piece in _text_slices(batches):
         text, ends = _joined(piece.column("text"))
         doc, begins = piece.column("doc").to_numpy(), np.concatenate([[0], ends[:-1]]).astype(np.int64)
         row, first, last, gram = anchored_runs(text, ends)
@@ -164,8 +164,14 @@ def _repeated_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             ends = known.column("places").combine_chunks().flatten().to_numpy().astype(np.int64).reshape(-1, 2)
             yield _ranges(known, np.arange(len(known)), ends[:, 0], ends[:, 1])
         if len(asked):
-            sizes = np.diff(group_bounds(asked.column("bucket").to_numpy()))
-            asked = asked.filter(pa.array(np.repeat(sizes > 1, sizes)))
+            doc, stretches, first, copies, single = asked.column("doc").to_numpy(), asked.column("stretch").to_pylist(), {}, [], []
+            for n in np.argsort(doc, kind="stable").tolist():
+                (copies if doc[first.setdefault(stretches[n], n)] < doc[n] else single).append(n)
+            if copies:  # only the first of equal stretches has to be sorted
+                yield _at_places(asked, np.array(copies), 0, np.array([len(stretches[n]) for n in copies]))
+            single = np.sort(single)
+            sizes = np.diff(group_bounds(asked.column("bucket").to_numpy()[single]))
+            asked = asked.take(pa.array(single[np.repeat(sizes > 1, sizes)]))
         if len(asked):
             text, ends = _joined(asked.column("stretch"))
             begins = np.concatenate([[0], ends[:-1]])
@@ -176,10 +182,16 @@ def _repeated_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             if len(gone):
                 cut = np.flatnonzero((np.diff(gone, prepend=-2) != 1) | (np.diff(row[gone], prepend=-1) != 0))
                 start, end, row = inside[gone[cut]], inside[gone[np.append(cut[1:], len(gone)) - 1]] + LENGTH, row[gone[cut]]
-                places = asked.column("places").combine_chunks().take(pa.array(row))
-                times = places.value_lengths().to_numpy()
-                at = places.flatten().to_numpy().astype(np.int64)
-                yield _ranges(asked, np.repeat(row, times), at + np.repeat(start, times), at + np.repeat(end, times))
+                yield _at_places(asked, row, start, end)
+
+
+def _at_places(table: pa.Table, row: np.ndarray, start: np.ndarray | int, end: np.ndarray) -> pa.RecordBatch:
+    """The ranges from ``start`` to ``end`` of stretches, wherever these stand in their documents."""
+    places = table.column("places").combine_chunks().take(pa.array(row))
+    times = places.value_lengths().to_numpy()
+    at = places.flatten().to_numpy().astype(np.int64)
+    start = np.broadcast_to(start, row.shape)
+    return _ranges(table, np.repeat(row, times), at + np.repeat(start, times), at + np.repeat(end, times))
 
 
 def _ranges(table: pa.Table, row: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
@@ -225,12 +237,19 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // TASK_BYTES)
     dealt = texts.repartition(parts, *KEY)
 
-    anchors = texts.mapInArrow(_anchors_of(parts), f"part int, {KEY_TYPES}, known boolean, grams array<int>")
+    # Equal texts are compared once: the one with the smallest id stands for all.
+    digests = texts.select(*KEY, F.octet_length("text").cast("long").alias("size"), F.sha2("text", 256).alias("digest"))
+    first = digests.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    copies = digests.join(first, "digest").where("doc > first").select(*KEY, "size").distinct()
+    single = dealt.join(copies, KEY, "left_anti")
+
+    anchors = single.mapInArrow(_anchors_of(parts), f"part int, {KEY_TYPES}, known boolean, grams array<int>")
     repeated = anchors.repartitionById(parts, "part").mapInArrow(_repeated_anchors, f"{KEY_TYPES}, grams array<int>")
     grams = repeated.repartition(parts, *KEY).groupBy(KEY).agg(F.flatten(F.collect_list("grams")).alias("grams"))
-    stretches = dealt.join(grams, KEY, "left").mapInArrow(_shared_stretches, f"bucket int, {KEY_TYPES}, places array<int>, stretch binary")
+    stretches = single.join(grams, KEY).mapInArrow(_shared_stretches, f"bucket int, {KEY_TYPES}, places array<int>, stretch binary")
     buckets = stretches.repartition(parts, "bucket").sortWithinPartitions("bucket")
     found = buckets.mapInArrow(_repeated_ranges, f"{KEY_TYPES}, range bigint")
+    found = found.unionByName(copies.where(F.col("size") >= LENGTH).select(*KEY, F.col("size").alias("range")))  # from 0 to the end
     ranges = found.repartition(parts, *KEY).groupBy(KEY).agg(F.collect_list("range").alias("ranges"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return dealt.join(ranges, KEY, "left").mapInArrow(_without_ranges, f"doc_id {id_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
