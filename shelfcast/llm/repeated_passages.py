@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import SLICE_BYTES, group_bounds, whole_groups
 from shelfcast.llm.suffixes import LENGTH, anchored_runs, starts_elsewhere
+from shelfcast.session import run_dir
 
 TASK_BYTES = 64 << 20
 #: Rows without an id come after all others.
@@ -230,29 +231,29 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     never remove anything from each other. Other columns are ignored, and an
     empty table gives no rows.
     """
-    spark = docs.sparkSession
+    spark, work = docs.sparkSession, run_dir(docs.sparkSession, "passages")
     text = F.coalesce("text", F.lit(""))
     texts = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.hash(text).alias("text_hash"), text.cast("binary").alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // TASK_BYTES)
-    dealt = texts.repartition(parts, *KEY)
-
     # Equal texts are compared once: the one with the smallest id stands for all.
     digests = texts.select(*KEY, F.octet_length("text").cast("long").alias("size"), F.sha2("text", 256).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    copies = digests.join(first, "digest").where("doc > first").select(*KEY, "size").distinct()
-    single = dealt.join(copies, KEY, "left_anti")
+    digests.join(first, "digest").where("doc > first").select(*KEY, "size").distinct().write.parquet(f"{work}/copies")
+    copies = spark.read.parquet(f"{work}/copies")
+    # Every join of the texts deals them by the same key, so Spark moves them once.
+    single = texts.join(copies, KEY, "left_anti")
 
     anchors = single.mapInArrow(_anchors_of(parts), f"part int, {KEY_TYPES}, known boolean, grams array<int>")
     repeated = anchors.repartitionById(parts, "part").mapInArrow(_repeated_anchors, f"{KEY_TYPES}, grams array<int>")
-    grams = repeated.repartition(parts, *KEY).groupBy(KEY).agg(F.flatten(F.collect_list("grams")).alias("grams"))
+    grams = repeated.groupBy(KEY).agg(F.flatten(F.collect_list("grams")).alias("grams"))
     stretches = single.join(grams, KEY).mapInArrow(_shared_stretches, f"bucket int, {KEY_TYPES}, places array<int>, stretch binary")
     buckets = stretches.repartition(parts, "bucket").sortWithinPartitions("bucket")
     found = buckets.mapInArrow(_repeated_ranges, f"{KEY_TYPES}, range bigint")
     found = found.unionByName(copies.where(F.col("size") >= LENGTH).select(*KEY, F.col("size").alias("range")))  # from 0 to the end
-    ranges = found.repartition(parts, *KEY).groupBy(KEY).agg(F.collect_list("range").alias("ranges"))
+    ranges = found.groupBy(KEY).agg(F.collect_list("range").alias("ranges"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return dealt.join(ranges, KEY, "left").mapInArrow(_without_ranges, f"doc_id {id_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    return texts.join(ranges, KEY, "left").mapInArrow(_without_ranges, f"doc_id {id_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
