@@ -241,13 +241,15 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     first = digests.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     digests.join(first, "digest").where("doc > first").select(*KEY, "size").distinct().write.parquet(f"{work}/copies")
     copies = spark.read.parquet(f"{work}/copies")
-    # Every join of the texts deals them by the same key, so Spark moves them once.
     single = texts.join(copies, KEY, "left_anti")
 
-    anchors = single.mapInArrow(_anchors_of(parts), f"part int, {KEY_TYPES}, known boolean, grams array<int>")
-    repeated = anchors.repartitionById(parts, "part").mapInArrow(_repeated_anchors, f"{KEY_TYPES}, grams array<int>")
+    # Fewer parts keep more of a document's anchors together in one row.
+    anchor_parts = max(spark.sparkContext.defaultParallelism, size // TASK_BYTES)
+    anchors = single.mapInArrow(_anchors_of(anchor_parts), f"part int, {KEY_TYPES}, known boolean, grams array<int>")
+    repeated = anchors.repartitionById(anchor_parts, "part").mapInArrow(_repeated_anchors, f"{KEY_TYPES}, grams array<int>")
     grams = repeated.groupBy(KEY).agg(F.flatten(F.collect_list("grams")).alias("grams"))
-    stretches = single.join(grams, KEY).mapInArrow(_shared_stretches, f"bucket int, {KEY_TYPES}, places array<int>, stretch binary")
+    # This join and the last one deal the texts by the same key, so Spark moves them once.
+    stretches = texts.join(grams, KEY).mapInArrow(_shared_stretches, f"bucket int, {KEY_TYPES}, places array<int>, stretch binary")
     buckets = stretches.repartition(parts, "bucket").sortWithinPartitions("bucket")
     found = buckets.mapInArrow(_repeated_ranges, f"{KEY_TYPES}, range bigint")
     found = found.unionByName(copies.where(F.col("size") >= LENGTH).select(*KEY, F.col("size").alias("range")))  # from 0 to the end
