@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfcast.operators import baskets, revenue, slow_sellers, stock
+from shelfcast.operators import baskets, order_sizes, revenue, slow_sellers, stock
 from shelfcast.plans.panel import PANEL_CTE, sales_panel
+from shelfcast.session import run_dir
 from shelfcast.sources.tables import read_table
 
 
@@ -34,6 +36,21 @@ def value_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.value_classes(revenue.sku_revenue(read_table(spark, data_dir, "order_lines")))
 
 
+def demand_quantiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typical and extreme order sizes per SKU.
+
+    Loads what arrived before the last day with arrivals, then that day's lines
+    as a daily run would, into the state kept in ``out_dir``.
+    """
+    state = out_dir or run_dir(spark, "order-sizes")
+    lines = read_table(spark, data_dir, "order_lines")
+    last = lines.agg(F.max(F.to_date("ingested_at"))).first()[0]
+    arrived = F.coalesce(F.to_date("ingested_at") < F.lit(last), F.lit(True))
+    order_sizes.add_delivery(spark, state, [], "backlog", lines.where(arrived))
+    sizes = order_sizes.add_delivery(spark, state, ["backlog"], f"day-{last}", lines.where(~arrived))
+    return order_sizes.size_quantiles(sizes)
+
+
 # Reference SQL (DuckDB).
 
 STOCK_AT_SALE_SQL = """WITH counts AS (
@@ -90,3 +107,9 @@ shares AS (
 SELECT sku_id, CAST(cents AS DECIMAL(38, 0)) / 100 AS revenue, revenue_rank, share_before,
        CASE WHEN share_before < 0.8 THEN 'A' WHEN share_before < 0.95 THEN 'B' ELSE 'C' END AS class
 FROM shares"""
+
+DEMAND_QUANTILES_SQL = """WITH lines AS (SELECT DISTINCT line_id, sku_id, quantity FROM order_lines WHERE quantity > 0),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY sku_id ORDER BY quantity) AS n, count(*) OVER (PARTITION BY sku_id) AS m FROM lines)
+SELECT sku_id, count(*) AS n_lines, min(quantity) FILTER (n >= 0.5 * m) AS p50,
+       min(quantity) FILTER (n >= 0.9 * m) AS p90, min(quantity) FILTER (n >= 0.99 * m) AS p99
+FROM ranked GROUP BY sku_id"""

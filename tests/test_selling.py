@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators import baskets, revenue, slow_sellers, stock
+from shelfcast.operators import baskets, order_sizes, revenue, slow_sellers, stock
 from shelfcast.sources import schemas
 from tests.builders import sales_df, sales_rows
 
@@ -98,6 +98,24 @@ def test_value_classes_rank_across_many_ranges(spark):
         before += max(r["revenue"], 0)
 
 
+def test_quantiles_do_not_depend_on_deliveries(spark, tmp_path):
+    rng = random.Random(4)
+    rows = [(n, n, rng.choice("AAAB"), NOON + dt.timedelta(days=rng.randrange(5)), rng.choice([1, 1, 2, 3, 50, -1, None]), 1.0, None) for n in range(400)]
+    state, names = str(tmp_path), []
+    late = sorted(rows, key=lambda r: rng.random())
+    for k in range(4):  # every delivery sends some earlier lines again
+        sizes = order_sizes.add_delivery(spark, state, names, f"d{k}", _lines(spark, late[max(0, k * 100 - 30) : k * 100 + 100]))
+        names.append(f"d{k}")
+    again = order_sizes.add_delivery(spark, state, names[:-1], "d3", _lines(spark, rows))  # was added before
+    assert sorted(again.collect()) == sorted(sizes.collect())
+    for row in order_sizes.size_quantiles(sizes).collect():
+        own = [r[4] for r in rows if r[2] == row["sku_id"] and (r[4] or 0) > 0]
+        assert row["n_lines"] == len(own)
+        for name, share in order_sizes.QUANTILES.items():
+            below, upto = (sum(f(q) for q in own) / len(own) for f in (row[name].__gt__, row[name].__ge__))
+            assert row[name] in own and below <= share <= upto
+
+
 def test_tables_without_lines_give_no_rows(spark):
     none = _lines(spark, [])
     for found in (stock.stock_at_sale(none, _counts(spark, [])), baskets.bought_together(none), revenue.price_sensitivity(none), revenue.value_classes(revenue.sku_revenue(none))):
