@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.policy import Policy
-from shelfcast.operators import ahead, explore, forecast, metrics, plan, pooled, split
+from shelfcast.operators import ahead, explore, forecast, metrics, plan, pooled, reconcile, split
 from shelfcast.operators import features as feat
 from shelfcast.operators._trees import BoostingParams, ForestParams
 from shelfcast.plans.panel import CALENDAR_COLUMNS_SQL, PANEL_CTE, SALE_SEASON_SQL_EXPR, sales_panel
@@ -189,13 +189,40 @@ def forecast_ahead(
     """
     out_dir = out_dir or run_dir(spark, "ahead")
     series = sales_panel(spark, data_dir)
-    gone = read_table(spark, data_dir, "products").where(F.col("discontinued_on").isNotNull())
-    on_sale = series.join(gone.select("sku_id"), "sku_id", "left_anti")
-    history = write_and_read(ahead.history_with_features(on_sale), f"{out_dir}/history")
+    history = write_and_read(ahead.history_with_features(_on_sale(spark, data_dir, series)), f"{out_dir}/history")
     last_day = series.agg(F.max("date")).first()[0]
     return write_and_read(ahead.forecast_ahead(history, last_day, n_days, forest), f"{out_dir}/forecast_ahead")
 
 
+def _on_sale(spark: SparkSession, data_dir: str, series: DataFrame) -> DataFrame:
+    gone = read_table(spark, data_dir, "products").where(F.col("discontinued_on").isNotNull())
+    return series.join(gone.select("sku_id"), "sku_id", "left_anti")
+
+
+def reconciled_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    n_days: int = Policy().lead_time_days,
+    out_dir: str | None = None,
+    forest: ForestParams = ForestParams(),
+) -> DataFrame:
+    """Daily units expected of every SKU, category and the whole catalogue, adjusted so that they add up.
+
+    Categories and the total are forecast like a SKU with their summed units.
+    Replaces the forecasts in ``reconciled_forecasts`` under ``out_dir`` and returns them.
+    """
+    out_dir = out_dir or run_dir(spark, "reconciled")
+    series = write_and_read(sales_panel(spark, data_dir), f"{out_dir}/sales_panel")
+    categories = read_table(spark, data_dir, "products").select("sku_id", "category_code")
+    on_sale = _on_sale(spark, data_dir, series).join(categories, "sku_id", "left_semi").where(F.col("units_sold").isNotNull())
+    nodes = on_sale.select("sku_id", "date", "category", "units_sold").unionByName(reconcile.upper_series(on_sale, categories))
+    history = write_and_read(ahead.history_with_features(nodes), f"{out_dir}/history")
+    last_day = series.agg(F.max("date")).first()[0]
+    base = ahead.forecast_ahead(history, last_day, n_days, forest).select("sku_id", "date", F.col("predicted").alias("base"))
+    weighed = write_and_read(base.join(reconcile.node_weights(history), "sku_id"), f"{out_dir}/base")
+    return write_and_read(reconcile.reconcile(weighed, categories), f"{out_dir}/reconciled_forecasts")
+
+
 # Reference SQL (DuckDB). FEATURE_CTE reads a relation named ``series`` (the
 # panel, or a daily grid) and defines ``feature_rows`` (all rows, nulls kept),
 # ``features`` (complete rows), ``split`` (with is_test) and ``naive``.
