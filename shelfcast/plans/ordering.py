@@ -27,6 +27,15 @@ def orders_due(spark: SparkSession, data_dir: str, out_dir: str | None = None, p
     return write_and_read(ordering.orders_due(stocked), f"{out_dir}/orders_due")
 
 
+def alert_levels(spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = Policy()) -> DataFrame:
+    """Reorder points of the SKUs that are still sold, written once for ``streaming.stock_alerts`` to watch."""
+    out_dir = out_dir or run_dir(spark, "alert-levels")
+    plan = inventory_plan_job(spark, data_dir, f"{out_dir}/plan", policy)
+    gone = read_table(spark, data_dir, "products").where("discontinued_on is not null")
+    levels = plan.select("sku_id", "reorder_point_units").join(gone.select("sku_id"), "sku_id", "left_anti")
+    return write_and_read(levels, f"{out_dir}/levels")
+
+
 def policy_replay(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
     """How the inventory plan would have served the past daily demand of every SKU."""
     return ordering.replay_policy(panel_daily_grid(spark, data_dir), inventory_plan_job(spark, data_dir, policy=policy), policy)

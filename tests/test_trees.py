@@ -160,18 +160,21 @@ def test_pooled_models_keep_their_laws(spark):
     assert forest.count() == frame.where("is_test").count()
     assert forest.where((F.col("predicted") < lo) | (F.col("predicted") > hi)).count() == 0
     assert {r["model"] for r in forest.select("model").distinct().collect()} == {pooled.POOLED_FOREST}
-    # Pooled boosting: training RMSE at most the training targets' standard deviation.
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import GBTRegressor
-
-    design = VectorAssembler(inputCols=features.MODEL_FEATURES, outputCol="features").transform(
-        train.withColumn("target", F.col("units_sold").cast("double"))
-    )
-    model = GBTRegressor(featuresCol="features", labelCol="target", maxIter=20, maxDepth=3, stepSize=0.05, seed=42).fit(design)
-    rmse = model.transform(design).agg(F.sqrt(F.avg((F.col("prediction") - F.col("target")) ** 2))).first()[0]
-    assert rmse <= std
-    boosted = pooled.pooled_boosted_forecast(frame, T.BoostingParams(n_stages=20))
-    assert boosted.count() == frame.where("is_test").count()
+    # Boosting, on its own training rows: closer to them than their mean is.
+    seen = frame.unionByName(train.withColumn("is_test", F.lit(True)))
+    boosted = pooled.pooled_boosted_forecast(seen, T.BoostingParams(n_stages=20)).join(train.select("sku_id", "date"), ["sku_id", "date"])
+    rmse = boosted.agg(F.sqrt(F.avg((F.col("predicted") - F.col("actual")) ** 2))).first()[0]
+    assert boosted.count() == train.count() and rmse < std
+
+
+def test_pooled_models_without_training_rows(spark):
+    from shelfcast.operators import pooled
+
+    short = features.feature_table(panel.latest_sales_rows(sales_df(spark, sales_rows("S31", dt.date(2024, 1, 1), list(range(31))))))
+    for frame in (split.holdout_flags(short), split.holdout_flags(short.limit(0))):
+        for fit in (pooled.pooled_forest_forecast, pooled.pooled_boosted_forecast):
+            assert [r["predicted"] for r in fit(frame).collect()] == [None] * frame.count()
+    assert pooled.train_task_count(10) == pooled.train_task_count(4_000_000) == 16 and pooled.train_task_count(1_000_000_000) == 4000
 
 
 def test_fit_task_count_spreads_small_catalogues_and_scales_with_skus(spark):
