@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcast.llm.batches import text_slices
+from shelfcast.session import run_dir
 
 #: Rows that a filter is learned from, at most, for each language: those with the smallest hash of their id.
 DOCS_PER_LANGUAGE = 1500
@@ -29,6 +30,8 @@ HASHES = (0x9E3779B1, 0x85EBCA6B)
 TYPICAL = 1.6
 LEAST_SEEN = 3
 UNDETERMINED = "und"
+#: Four spaces.
+BLANK = 0x20202020
 
 
 def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -49,7 +52,7 @@ def _slots(grams: np.ndarray) -> list[np.ndarray]:
 
 @dataclass
 class LanguageFilters:
-    """Learned filters: ``masks`` has one word for each slot, with bit ``n`` for ``languages[n]``."""
+    """Learned filters: ``masks`` has a row for each slot, with a word for every 64 languages and a bit for each."""
 
     languages: list[str]
     masks: np.ndarray
@@ -60,12 +63,12 @@ class LanguageFilters:
         """Evidence of each text (row) for each language (column), adding up to 1, or 0 without any."""
         grams, starts = _grams(texts)
         first, second = _slots(grams)
-        found = self.masks[first] & self.masks[second]
+        found = (self.masks[first] & self.masks[second]).T.copy()
         total = np.diff([*starts, len(grams)])
-        blank = np.add.reduceat(grams == 0x20202020, starts)
+        blank = np.add.reduceat(grams == BLANK, starts)
         evidence = np.zeros((len(texts), len(self.languages)))
         for n in range(len(self.languages)):
-            hits = np.add.reduceat((found >> n & 1).astype(np.int32), starts)
+            hits = np.add.reduceat((found[n // 64] >> np.uint64(n % 64) & np.uint64(1)).astype(np.int32), starts)
             chance = self.by_chance[n]
             evidence[:, n] = np.maximum(0, hits - chance * (total - blank)) / (1 - chance) / self.typical_rate[n]
         return evidence / np.maximum(evidence.sum(axis=1, keepdims=True), 1e-9)
@@ -74,40 +77,49 @@ class LanguageFilters:
 def learn_filters(labelled: DataFrame, per_language: int = DOCS_PER_LANGUAGE) -> LanguageFilters:
     """Learns from ``text`` and ``lang`` of at most ``per_language`` rows of each language (rows lacking one are ignored).
 
-    Tasks reduce the sampled texts to n-gram counts; up to 63 languages fit the
-    bits of a slot.
+    Tasks reduce the sampled texts to n-gram counts, and Spark tells which are
+    typical of a language. The driver receives the finished slots, 8 MB at most
+    for every 64 languages.
     """
     known = labelled.where("lang is not null").select("doc_id", "lang", "text")
-    ranked = known.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
-    shares = {r.lang: min(1.0, per_language / r.rows) for r in ranked.orderBy("lang").limit(64).collect()}
-    if len(shares) > 63:
-        raise ValueError("at most 63 languages can be told apart")
+    shares = {r.lang: min(1.0, per_language / r.rows) for r in known.groupBy("lang").agg(F.count(F.lit(1)).alias("rows")).collect()}
     languages = sorted(shares)
     if not languages:
-        return LanguageFilters([], np.zeros(SLOTS, np.int64), np.zeros(0), np.ones(0))
-    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")]
-    sampled = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+        return LanguageFilters([], np.zeros((SLOTS, 1), np.uint64), np.zeros(0), np.ones(0))
+    table = [(n, lang, shares[lang]) for n, lang in enumerate(languages)]
+    numbered = F.broadcast(labelled.sparkSession.createDataFrame(table, "number int, lang string, share double"))
+    sampled = known.join(numbered, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches):
-            langs = np.array(part.column("lang").to_pylist(), dtype=object)
-            for lang in sorted(set(langs)):
-                grams, seen = np.unique(_grams([t for t, own in zip(texts, langs) if own == lang])[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams.astype(np.int64)), pa.array(seen)], ["lang", "gram", "seen"])
-
-    counts = sampled.mapInArrow(count, "lang string, gram bigint, seen bigint").groupBy("lang", "gram").agg(F.sum("seen").alias("seen"))
-    table = counts.where(F.col("seen") >= LEAST_SEEN).toPandas()
-    masks = np.zeros(SLOTS, dtype=np.int64)
-    wide = table.pivot(index="gram", columns="lang", values="seen").reindex(columns=languages).fillna(0)
-    wide = wide[wide.index != 0x20202020]
-    rates = wide.to_numpy() / np.maximum(wide.to_numpy().sum(axis=0), 1)
-    typical = (rates > 0) & (rates >= TYPICAL * rates.mean(axis=1, keepdims=True)) if len(languages) > 1 else rates > 0
-    slots = _slots(wide.index.to_numpy().astype(np.uint32))
-    for n in range(len(languages)):
-        for slot in slots:
-            masks[slot[typical[:, n]]] |= 1 << n
-    filled = np.array([np.mean(masks >> n & 1) for n in range(len(languages))])
-    return LanguageFilters(languages, masks, filled ** len(HASHES), np.maximum((rates * typical).sum(axis=0), 1e-3))
+            numbers = part.column("number").to_numpy()
+            for number in np.unique(numbers):
+                grams, seen = np.unique(_grams([texts[row] for row in np.flatnonzero(numbers == number)])[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), number)), pa.array(grams.astype(np.int64)), pa.array(seen)], ["number", "gram", "seen"])
+
+    counts = sampled.select("number", "text").mapInArrow(count, "number int, gram bigint, seen bigint").groupBy("number", "gram").agg(F.sum("seen").alias("seen"))
+    counts = counts.where((F.col("seen") >= LEAST_SEEN) & (F.col("gram") != BLANK))
+    work = run_dir(labelled.sparkSession, "languages")
+    counts.write.parquet(f"{work}/counts")
+    counts = labelled.sparkSession.read.parquet(f"{work}/counts")
+    totals = counts.groupBy("number").agg(F.sum("seen").alias("total"))
+    rates = counts.join(F.broadcast(totals), "number").select("number", "gram", (F.col("seen") / F.col("total")).alias("rate"))
+    average = rates.groupBy("gram").agg((F.sum("rate") / len(languages)).alias("average"))
+    typical = rates.join(average, "gram").where(F.col("rate") >= (TYPICAL if len(languages) > 1 else 0) * F.col("average"))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            number = batch.column("number").to_numpy()
+            slots = np.concatenate(_slots(batch.column("gram").to_numpy().astype(np.uint32))).astype(np.int64)
+            bits = np.uint64(1) << (number % 64).astype(np.uint64)
+            yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(np.tile(number // 64, len(HASHES))), pa.array(np.tile(bits, len(HASHES)).view(np.int64))], ["slot", "word", "bits"])
+
+    found = typical.select("number", "gram").mapInArrow(place, "slot bigint, word int, bits bigint").groupBy("slot", "word").agg(F.bit_or("bits").alias("bits")).toPandas()
+    masks = np.zeros((SLOTS, (len(languages) + 63) // 64), dtype=np.uint64)
+    masks[found["slot"], found["word"]] = found["bits"].to_numpy(dtype=np.int64).view(np.uint64)
+    filled = np.array([np.mean(masks[:, n // 64] >> np.uint64(n % 64) & np.uint64(1)) for n in range(len(languages))])
+    usual = dict(typical.groupBy("number").agg(F.sum("rate")).collect())
+    return LanguageFilters(languages, masks, filled ** len(HASHES), np.array([max(usual.get(n, 0.0), 1e-3) for n in range(len(languages))]))
 
 
 def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -117,7 +129,7 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     if no language was learned. Ties go to the language first in the alphabet.
     Existing columns of these two names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(filters)  # its size is fixed: one word for each slot
+    shared = docs.sparkSession.sparkContext.broadcast(filters)  # one word for each slot and 64 languages
     kept = docs.drop("lang_pred", "score")
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -159,6 +159,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     or empty text has none. Repeated rows are searched for each row; other
     columns are ignored.
     """
+    found = docs.select("doc_id", _proposals().alias("found"))
+    return found.select("doc_id", _spans(F.col("found")).alias("spans"))
+
+
+def _proposals() -> Column:
+    """What each kind's expression matches in ``text``, one field for each kind."""
     text = F.coalesce("text", F.lit(""))
 
     def proposals(kind: Kind) -> Column:
@@ -168,26 +174,71 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         ))
         return F.when(_may_hold(text, kind), part).otherwise(F.array()).alias(kind.name)
 
-    found = docs.select("doc_id", *map(proposals, KINDS))
-    spans = [_reported(F.col(kind.name), place, kind.name) for place, kind in enumerate(KINDS)]
-    return found.select("doc_id", F.array_sort(F.concat(*spans)).alias("spans"))
+    return F.struct(*map(proposals, KINDS))
+
+
+def _spans(found: Column) -> Column:
+    return F.array_sort(F.concat(*(_reported(found[kind.name], place, kind.name) for place, kind in enumerate(KINDS))))
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with every reported span of ``text`` replaced by its kind in brackets; all other columns stay as they are."""
-    for kind in KINDS:
-        text = F.col("text")
-        docs = docs.withColumn("text", F.when(_may_hold(text, kind), F.array_join(F.transform(_proposed(text, kind), _masking(kind)), "")).otherwise(text))
-    return docs
+    """``docs`` with every reported span of ``text`` replaced by its kind in brackets; all other columns stay as they are.
+
+    Spans are found once, on the text as it came. Those that overlap are replaced
+    together, by the kind of the first, so no part of any stays.
+    """
+    found = docs.select(F.struct("*").alias("row"), _proposals().alias("found"))
+    text = F.col("row")["text"]
+    masked = _bound(_merged(_spans(F.col("found"))), lambda spans: F.when(F.size(spans) > 0, _replaced(text, spans)).otherwise(text))
+    return found.select(*((masked if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns))
+
+
+def _merged(spans: Column) -> Column:
+    """Overlapping spans joined to (start, end, kind), block by block to stay linear in their number."""
+    kinds = "array<struct<start:bigint,end:bigint,kind:string>>"
+    none = F.array().cast(kinds)
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(spans) - 1) / BLOCK).cast("int")), lambda b: F.slice(spans, b * BLOCK + 1, BLOCK))
+
+    def state(last: Column, done: Column) -> Column:
+        return F.struct(last.alias("last"), done.alias("done"))
+
+    def add(so_far: Column, span: Column) -> Column:
+        last = so_far["last"]
+        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"), last["kind"].alias("kind"))
+        fresh = F.struct(span["start"].alias("start"), span["end"].alias("end"), span["kind"].alias("kind"))
+        overlaps = span["start"] < last["end"]
+        return state(F.when(overlaps, joined).otherwise(fresh), F.when(overlaps, so_far["done"]).otherwise(F.concat(so_far["done"], F.array(last))))
+
+    def add_block(so_far: Column, block: Column) -> Column:
+        inside = F.aggregate(block, state(so_far["last"], none), add)
+        return state(inside["last"], F.concat(so_far["done"], inside["done"]))
+
+    # The first state is an empty span before the text; it is dropped again.
+    before = F.struct(F.lit(-1).cast("bigint").alias("start"), F.lit(-1).cast("bigint").alias("end"), F.lit("").alias("kind"))
+    joined = F.aggregate(blocks, state(before, none), add_block, lambda s: F.concat(s["done"], F.array(s["last"])))
+    return F.when(F.size(spans) > 0, F.slice(joined, 2, F.size(spans))).otherwise(none)
+
+
+def _replaced(text: Column, spans: Column) -> Column:
+    """The text with each span replaced. Each block of spans works on its own part of the text, so long texts are not read from their start each time."""
+    first_of = F.sequence(F.lit(0), F.floor((F.size(spans) - 1) / BLOCK).cast("int"))
+
+    def end_before(i: Column) -> Column:
+        return F.coalesce(F.get(spans, i - 1)["end"], F.lit(0).cast("bigint"))
+
+    def block(b: Column) -> Column:
+        own, start = F.slice(spans, b * BLOCK + 1, BLOCK), end_before(b * BLOCK)
+        part = F.substring(text, (start + 1).cast("int"), (F.element_at(own, -1)["end"] - start).cast("int"))
+        return _bound(F.struct(part.alias("text"), own.alias("own"), start.alias("start")), lambda held: F.array_join(F.transform(held["own"], lambda span, i: F.concat(
+            _between(held["text"], F.coalesce(F.get(held["own"], i - 1)["end"], held["start"]) - held["start"], span["start"] - held["start"]), F.lit("["), F.upper(span["kind"]), F.lit("]"),
+        )), ""))
 
+    rest = F.substring(text, (F.element_at(spans, -1)["end"] + 1).cast("int"), F.length(text))
+    return F.concat(F.array_join(F.transform(first_of, block), ""), rest)
 
-def _masking(kind: Kind) -> Callable[[Column], Column]:
-    def masked(part: Column) -> Column:
-        match = part["match"]
-        hit = F.coalesce(kind.confirmed(match), F.lit(False)) & (_score(kind, part["near"]) >= LEAST_SCORE)
-        return F.concat(part["before"], F.when(match.isNull(), "").when(hit, f"[{kind.name.upper()}]").otherwise(match))
 
-    return masked
+def _between(text: Column, start: Column, end: Column) -> Column:
+    return F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
 
 
 def _written(spans: Column) -> Column:

@@ -316,3 +316,49 @@ def test_pipeline_stages_keep_clean_documents_and_the_columns(spark, docs, rows)
 def test_unlabelled_corpus_keeps_every_text_with_a_letter(spark):
     table = spark.createDataFrame([(1, "some words", None), (2, "東京", None), (3, "12 !", None), (4, None, None)], "doc_id bigint, text string, lang string")
     assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, table, "").collect()) == [1, 2]
+
+
+def test_no_part_of_a_reported_span_stays(spark):
+    rng = random.Random(8)
+    # Made-up credentials and numbers, some inside others.
+    secrets = ["api_key=ab4111111111111111cdefgh", "token=abcdef+49301234567xyzxyz", "password=Zk+12345678901/qqqq"]
+    pieces = [*secrets, "a.b@c.de", "10.0.0.1", "4111 1111 1111 1111", "+49 30 1234567", "DE89 3704 0044 0532 0130 00", "ssn 123-45-6789", "é😀", "x", " ", "\n", "; "]
+    texts = [*secrets, None, "", *("".join(rng.choices(pieces, k=rng.choice([3, 10, 300]))) for _ in range(60))]
+    rows = spark.createDataFrame([(n, t, "kept", "kept") for n, t in enumerate(texts)], "doc_id bigint, text string, email string, found string")
+    masked = personal_data.mask_personal_data(rows)
+    assert masked.columns == rows.columns and masked.where("email = 'kept' and found = 'kept'").count() == len(texts)
+    after = {r.doc_id: r.text for r in masked.collect()}
+    assert [after[n] for n in range(5)] == ["[SECRET]", "[SECRET]", "[SECRET]", None, ""]
+    for row in personal_data.find_personal_data(rows).collect():
+        text, out, at = texts[row.doc_id] or "", "", 0
+        for span in row.spans:  # in the order of their starts
+            if span.start >= at:
+                out += text[at : span.start] + f"[{span.kind.upper()}]"
+            at = max(at, span.end)
+        assert (after[row.doc_id] or "") == out + text[at:]
+
+
+def test_more_languages_than_bits_of_a_word_equal_plain_sets(spark, none):
+    rng = random.Random(6)
+    syllables = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyzäöüßéñ", k=3)) for _ in range(900)]
+    words = {f"l{n:03}": ["".join(rng.choices(syllables[n * 9 : n * 9 + 9], k=2)) for _ in range(30)] for n in range(100)}
+    rows = [(n, " ".join(rng.choices(words[lang], k=40)), lang) for n, lang in enumerate(sorted(words) * 6)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    filters = language.learn_filters(docs.where("doc_id >= 100"))
+    found = language.identify(docs.where("doc_id < 100"), filters).collect()
+    assert len(filters.languages) == 100 and all(r.lang_pred == r.lang for r in found)
+    # The filters hold the n-grams that plain counts call typical, and few others.
+    counts = {lang: {} for lang in words}
+    for _, text, lang in rows[100:]:
+        for gram in language._grams([text])[0].tolist():
+            counts[lang][gram] = counts[lang].get(gram, 0) + 1
+    rates = {lang: {g: n for g, n in own.items() if n >= language.LEAST_SEEN and g != language.BLANK} for lang, own in counts.items()}
+    rates = {lang: {g: n / sum(own.values()) for g, n in own.items()} for lang, own in rates.items()}
+    every = sorted({g for own in rates.values() for g in own})
+    first, second = language._slots(np.array(every, dtype=np.uint32))
+    for n in (0, 63, 64, 99):
+        own = rates[filters.languages[n]]
+        typical = {g for g in own if own[g] >= language.TYPICAL * sum(r.get(g, 0) for r in rates.values()) / 100}
+        held = (filters.masks[first, n // 64] & filters.masks[second, n // 64]) >> np.uint64(n % 64) & np.uint64(1)
+        held = {g for g, bit in zip(every, held.tolist()) if bit}
+        assert typical <= held and len(held) <= len(typical) + 0.01 * len(every)
