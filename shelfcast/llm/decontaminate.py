@@ -1,8 +1,9 @@
 """Benchmark decontamination: documents that hold a benchmark item, also in edited form.
 
-Runs of three words link documents to items. Only each item's rarer runs count,
+Runs of three words link documents to items, or runs of two for short items, which
+a few edits leave without three words in a row. Only each item's rarer runs count,
 by how often they occur in the whole corpus, and at least two, so that stock phrases start no
-comparison. Where a document holds two of them about as far apart as the item
+comparison; a short item needs all of its runs. Where a document holds two of them about as far apart as the item
 does, that passage is aligned with the item word by word (Smith-Waterman), and
 the best local alignment, as a share of the item's length, is the score.
 """
@@ -21,6 +22,8 @@ from shelfcast.llm.words import runs, word_codes
 from shelfcast.session import run_dir
 
 RUN_WORDS = 3
+#: Items of up to this many words are linked by shorter runs.
+SHORT_ITEM, SHORT_RUN_WORDS = 16, 2
 #: The share of an item's runs, rarest first, that may start a comparison.
 SEED_SHARE = 0.75
 SEEDS_TOGETHER = 2
@@ -31,25 +34,33 @@ LEAST_SCORE = 0.5
 FILTER_BITS = 22
 
 
-def _word_runs(table: DataFrame, key: str, wanted: np.ndarray | None = None) -> DataFrame:
-    """(key, place, run) for every run of words; with ``wanted``, only runs whose leading bits are marked there."""
+def _widths(n_words: int) -> tuple[int, ...]:
+    """The lengths of run that link an item of so many words."""
+    return () if n_words < RUN_WORDS else (SHORT_RUN_WORDS,) if n_words <= SHORT_ITEM else (RUN_WORDS,)
+
+
+def _word_runs(table: DataFrame, key: str, widths: tuple[int, ...] = (), wanted: np.ndarray | None = None) -> DataFrame:
+    """(key, place, width, run) for every run of words: of an item, or with ``wanted`` all runs of ``widths`` whose leading bits are marked there."""
     kind = table.schema[key].dataType.simpleString()
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = word_codes()
         for part, texts in text_slices(batches):
-            rows, places, found = [], [], []
-            for text in texts:
+            rows, places, lengths, found = [], [], [], []
+            for row, text in enumerate(texts):
                 own = codes.of(text)
-                hashed = runs(own, RUN_WORDS) if len(own) >= RUN_WORDS else own[:0]
-                place = np.arange(len(hashed)) if wanted is None else np.flatnonzero(wanted[hashed >> np.uint64(64 - FILTER_BITS)])
-                rows.append(len(place))
-                places.append(place)
-                found.append(hashed[place])
-            columns = [part.column(key).take(pa.array(np.repeat(np.arange(len(texts)), rows))), pa.array(np.concatenate(places).astype(np.int64)), pa.array(np.concatenate(found).view(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, [key, "place", "run"])
+                for width in widths if wanted is not None else _widths(len(own)):
+                    hashed = runs(own, width) if len(own) >= width else own[:0]
+                    place = np.arange(len(hashed)) if wanted is None else np.flatnonzero(wanted[hashed >> np.uint64(64 - FILTER_BITS)])
+                    rows.append(np.full(len(place), row))
+                    places.append(place)
+                    lengths.append(np.full(len(place), width, dtype=np.int32))
+                    found.append(hashed[place])
+            if rows:
+                columns = [pa.array(np.concatenate(x)) for x in (places, lengths)]
+                yield pa.RecordBatch.from_arrays([part.column(key).take(pa.array(np.concatenate(rows))), *columns, pa.array(np.concatenate(found).view(np.int64))], [key, "place", "width", "run"])
 
-    return table.select(key, "text").mapInArrow(find, f"{key} {kind}, place bigint, run bigint")
+    return table.select(key, "text").mapInArrow(find, f"{key} {kind}, place bigint, width int, run bigint")
 
 
 def alignment_scores(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
@@ -92,7 +103,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, least_score: f
     wanted = np.zeros(1 << FILTER_BITS, dtype=bool)
     marked = item_runs.select(F.shiftrightunsigned("run", 64 - FILTER_BITS).cast("int").alias("bits")).distinct().toPandas()
     wanted[marked["bits"].to_numpy(dtype=np.int64)] = True
-    _word_runs(docs, "doc_id", wanted).write.parquet(f"{work}/found")
+    widths = tuple(sorted(r.width for r in item_runs.select("width").distinct().collect()))
+    _word_runs(docs, "doc_id", widths, wanted).write.parquet(f"{work}/found")
     found = spark.read.parquet(f"{work}/found")
 
     common = found.groupBy("run").agg(F.count(F.lit(1)).alias("uses"))
@@ -100,7 +112,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, least_score: f
     rarest = own.orderBy("uses", "run")
     counted = item_runs.withColumn("needed", F.least(F.count(F.lit(1)).over(own), F.lit(SEEDS_TOGETHER)))  # an item of three words has a single run
     ranked = counted.join(common, "run").withColumn("rank", F.percent_rank().over(rarest)).withColumn("number", F.row_number().over(rarest))
-    seeds = ranked.where((F.col("rank") <= SEED_SHARE) | (F.col("number") <= SEEDS_TOGETHER))
+    seeds = ranked.where((F.col("rank") <= SEED_SHARE) | (F.col("number") <= SEEDS_TOGETHER) | (F.col("width") == SHORT_RUN_WORDS))
     meet = found.join(seeds.select("run", "item_id", "needed", F.col("place").alias("item_place")), "run")
     stretch = F.floor((F.col("place") - F.col("item_place")) / SHIFT)
     near = meet.withColumn("stretch", F.explode(F.array(stretch, stretch + 1)))  # two close seeds share a stretch

@@ -46,6 +46,10 @@ COPYRIGHT = r"copyright\b|\(c\)|©"
 SENTENCE = "notice|holder|owner|law|licen[sc]e|statement|permission|disclaimer|interest|right|treaty|treatie|protection|line|and|or|on|in|is|to|of|as|for|the (?:software|library|program|work)"
 #: A line that states a copyright: with a holder or a year, or with a sign that is not the letter of a list.
 COPYRIGHT_LINE = rf"(?m)^[^\p{{L}}\n]*(?:copyright\b(?=[^\n]*[\p{{L}}\p{{N}}])(?! *(?:{SENTENCE})s?\b)|©|\(c\)(?! *(?:you|under|if|the|a|an|any|to|in|for|it)\b(?![^\n]*[0-9]{{4}})))[^\n]*$"
+#: Where a license begins to speak, so no part of a notice above it.
+OPENING = "permission|redistribution|licen[sc]ed|this|everyone|you|the above|the following"
+#: The next line of a notice: the one before ends in the middle of a list of years or holders, or this one reserves the rights.
+NEXT_LINE = rf"(?:\n(?=[^\n]*\p{{L}})(?![^\p{{L}}\n]*(?:{OPENING})\b)(?:(?<=(?:[,&0-9-]|\band|\bby|\bof|\bthe)[ \t]{{0,4}}\n)|(?=[^\n]*all rights reserved))[^\n]*)*"
 #: The clause of BSD licenses that names the holder.
 NAMED = r"\bneither the names? .{1,200}? nor the names of "
 #: Spellings that count as the same, after case and marks are gone.
@@ -53,9 +57,9 @@ EQUIVALENT = (("licence", "license"), ("licenced", "licensed"), ("sub license",
 
 
 def canonical(text: Column) -> Column:
-    """The text in lower case, without copyright lines and holders' names, with single spaces for marks and white space, in one spelling."""
+    """The text in lower case, without copyright notices and holders' names, with single spaces for marks and white space, in one spelling."""
     plain = F.lower(text)
-    plain = F.when(plain.rlike(COPYRIGHT), F.regexp_replace(plain, COPYRIGHT_LINE, " ")).otherwise(plain)
+    plain = F.when(plain.rlike(COPYRIGHT), F.regexp_replace(plain, COPYRIGHT_LINE + NEXT_LINE, " ")).otherwise(plain)
     plain = F.concat(F.lit(" "), F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for other, usual in EQUIVALENT:
         plain = F.replace(plain, F.lit(f" {other} "), F.lit(f" {usual} "))

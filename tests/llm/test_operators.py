@@ -362,3 +362,44 @@ def test_more_languages_than_bits_of_a_word_equal_plain_sets(spark, none):
         held = (filters.masks[first, n // 64] & filters.masks[second, n // 64]) >> np.uint64(n % 64) & np.uint64(1)
         held = {g for g, bit in zip(every, held.tolist()) if bit}
         assert typical <= held and len(held) <= len(typical) + 0.01 * len(every)
+
+
+def test_edited_items_of_any_length_are_found_like_by_full_alignment(spark):
+    rng = random.Random(12)
+    words = ["".join(rng.choices("abcdefghijklmnoprstuvwz", k=rng.choice([2, 4, 6, 8]))) for _ in range(3000)]
+    items = [" ".join(rng.choices(words, k=length)) for length in (8, 12, 30) for _ in range(100)]
+
+    def edited(item: str, share: float) -> str:
+        out = []
+        for word in item.split():
+            change = rng.choice(["replace", "insert", "delete"]) if rng.random() < share else ""
+            out += {"": [word], "replace": [rng.choice(words)], "insert": [word, rng.choice(words)], "delete": []}[change]
+        return " ".join(out)
+
+    passages = {(n, share): edited(item, share) for n, item in enumerate(items) for share in (0.1, 0.2, 0.3)}
+    rows = [(k, " ".join([*rng.choices(words, k=40), passage, *rng.choices(words, k=40)])) for k, passage in enumerate(passages.values())]
+    docs, benchmark = spark.createDataFrame(rows, "doc_id bigint, text string"), spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.contaminated_documents(docs, benchmark).collect()}
+    codes = decontaminate.word_codes()
+    scores = decontaminate.alignment_scores([codes.of(items[n]) for n, _ in passages], [codes.of(text) for _, text in rows])
+    for length in (8, 12, 30):
+        for share in (0.1, 0.2, 0.3):
+            due = [(k, n) for k, (n, s) in enumerate(passages) if s == share and len(items[n].split()) == length and scores[k] >= decontaminate.LEAST_SCORE]
+            recall = len(found & set(due)) / len(due)
+            assert recall >= 0.9
+
+
+def test_copyright_notices_over_several_lines(spark):
+    known = {name: text for name, text in licenses.known_licenses() if name in ("BSD-3-Clause", "MIT") and "\n" in text}
+    notices = [
+        "Copyright (c) 1990, 1993, 1994, 1995,\n    1996 The Regents of the University. All rights reserved.\n\n",
+        "Copyright (c) 2001-2010 Jane Doe and\nother people who wrote parts\n\n",
+        "Copyright (c) 2015\n  Jane Doe.  All rights reserved.\n",
+        "Copyright 2015 Jane Doe\nAll rights reserved.\n",
+        "Copyright Jane Doe 2015\n",
+    ]
+    bodies = {name: (licenses.TEXTS / f"{name}.txt").read_text(encoding="utf-8") for name in known}
+    texts = [(name, notice + body) for name, body in bodies.items() for notice in notices]
+    rows = [(n, text) for n, (_, text) in enumerate(texts)]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).where("part = 'text'").collect()
+    assert {(r.doc_id, r.license_id) for r in found} == {(n, name) for n, (name, _) in enumerate(texts)}
