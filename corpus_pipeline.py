@@ -19,11 +19,12 @@ from shelfcast.session import run_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents whose language cannot be told: null texts and texts without a letter."""
+    """Drops documents whose language cannot be told (null texts and texts without a letter) and fills in missing languages."""
     filters = learn_filters(docs)
     if not filters.languages:  # no document is labelled, so every text with a letter stays
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return identify(docs, filters).where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    told = identify(docs, filters).where(F.col("lang_pred") != UNDETERMINED)
+    return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -121,8 +121,7 @@ def stack_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest prediction beside the actual units per SKU and test day."""
-    predictions, _ = backtest(sales_panel(spark, data_dir), run_dir(spark, "predictions"))
-    return forecast.forecast_vs_actual(predictions)
+    return forecast.forecast_vs_actual(forest_forecast(spark, data_dir))
 
 
 def write_backtest(series: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import forecast
-from shelfcast.plans import forecasting, jobs, panel, planning
+from shelfcast.plans import exploration, forecasting, jobs, ordering, panel, planning
 from shelfcast.sources import ingest
 from shelfcast.sources.tables import read_table, table_path
 from tests.compare import assert_same_rows, run_sql
@@ -116,3 +116,40 @@ def test_plan_from_backtest_model_fits_only_the_chosen_model(spark, data_root, o
 def test_plan_from_backtest_model_rejects_unknown_models(spark, data_root):
     with pytest.raises(ValueError):
         forecasting.plan_from_backtest_model(spark, os.path.join(data_root, "sf0.001"), model="Prophet")
+
+
+def test_forecast_vs_actual_pairs_every_tree_test_day_with_its_units(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    got = forecasting.forecast_vs_actual(spark, d)
+    rows = got.collect()
+    assert got.columns == ["sku_id", "date", "actual", "predicted"] and rows == sorted(rows, key=lambda r: (r["sku_id"], r["date"]))
+    frame = forecasting.backtest_frame(panel.sales_panel(spark, d))
+    trained = {r[0] for r in frame.where("not is_test").select("sku_id").distinct().collect()}
+    units = {(r[0], r[1]): float(r[2]) for r in frame.where("is_test").select("sku_id", "date", "units_sold").collect() if r[0] in trained}
+    assert {(r["sku_id"], r["date"]): r["actual"] for r in rows} == units
+    assert all(r["predicted"] is not None for r in rows)
+
+
+def test_explore_job_writes_its_three_tables(spark, data_root, out_dir):
+    d = os.path.join(data_root, "odd")
+    assert_same_rows(exploration.explore_job(spark, d, out_dir), run_sql(exploration.CATEGORY_SUMMARY_SQL, d), key=["category"])
+    assert_same_rows(spark.read.parquet(f"{out_dir}/demand_trend"), run_sql(exploration.DEMAND_TREND_SQL, d), key=["sku_id", "date"])
+    assert_same_rows(spark.read.parquet(f"{out_dir}/weekday_profile"), run_sql(exploration.WEEKDAY_PROFILE_SQL, d), key=["sku_id", "day_name"])
+
+
+def test_reports_name_what_was_collapsed_or_cannot_be_checked(spark, data_root, out_dir):
+    d = os.path.join(data_root, "odd")
+    planning.load_reported_errors(spark, d, out_dir)
+    assert_same_rows(spark.read.parquet(f"{out_dir}/repeated_errors"), run_sql(planning.REPORTED_ERROR_REPEATS_SQL, d), key=["sku_id", "model"])
+
+    planning.inventory_plan_job(spark, d, out_dir)
+    latest = "SELECT *, max(reported_at) OVER (PARTITION BY sku_id, model) AS last FROM reported_errors"
+    conflicts = run_sql(f"SELECT sku_id, model FROM ({latest}) WHERE reported_at = last GROUP BY ALL HAVING count(DISTINCT (mae, rmse, mape_pct)) > 1", d)
+    written = spark.read.parquet(f"{out_dir}/error_conflicts").select("sku_id", "model").collect()
+    assert sorted(map(tuple, written)) == sorted(conflicts.itertuples(index=False, name=None))
+
+    ordering.orders_due(spark, d, out_dir)
+    levels = {r["sku_id"]: r["reorder_point_units"] for r in spark.read.parquet(f"{out_dir}/plan/inventory_plan").collect()}
+    counted = {r[0] for r in read_table(spark, d, "stock_counts").where("on_hand is not null").select("sku_id").distinct().collect()}
+    lacking = {(s, s not in counted, v is None or v != v) for s, v in levels.items() if s not in counted or v is None or v != v}
+    assert {tuple(r) for r in spark.read.parquet(f"{out_dir}/unchecked_skus").collect()} == lacking
