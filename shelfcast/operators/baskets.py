@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.operators.joins import join_dimension
+
 #: SKUs of one order that a task pairs at a time; larger orders are dealt in pairs of blocks.
 BLOCK_SKUS = 500
 
@@ -22,7 +24,7 @@ def bought_together(lines: DataFrame, least_orders: int = 10, block_skus: int =
     orders = baskets.groupBy("sku_id").agg(F.count(F.lit(1)).alias("n"))
     n_orders = baskets.agg(F.count_distinct("order_id")).first()[0]
 
-    often = baskets.join(orders.where(F.col("n") >= least_orders).select("sku_id"), "sku_id")
+    often = join_dimension(baskets, orders.where(F.col("n") >= least_orders).select("sku_id"), "sku_id", "inner")
     blocks = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("order_id")) / block_skus)
     dealt = often.withColumn("blocks", blocks).where("blocks > 0").withColumn("own", F.pmod(F.xxhash64("sku_id"), "blocks"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
