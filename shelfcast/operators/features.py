@@ -13,6 +13,8 @@ specification, so Spark plans them as a single exchange, sort and window.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -97,6 +99,11 @@ def with_features(panel: DataFrame) -> DataFrame:
     return panel.select("date", "sku_id", "category", "units_sold", *ordered, *calendar_columns("date"))
 
 
+def is_complete() -> Column:
+    """Whether a row of ``with_features`` belongs to the feature table."""
+    return reduce(Column.__and__, [F.col(c).isNotNull() for c in FEATURE_TABLE_COLUMNS])
+
+
 def feature_table(panel: DataFrame) -> DataFrame:
     """The supervised table: panel rows with all 21 columns non-null.
 
