@@ -4,7 +4,8 @@ Pivots cut the vectors of each label into cells, one for each nearest pivot. A
 vector can only be within the angle of one behind the border to another cell if
 it lies that close to the border itself, by the triangle inequality; it visits
 those cells with a smaller number, so every pair meets in exactly one cell.
-Cells are joined independently, large ones in pairs of blocks. Nothing is
+Cells that are still large are cut again by pivots of their own, as long as that
+saves comparisons. Cells are joined independently, in pairs of blocks. Nothing is
 approximated: pivots decide where pairs are compared, never whether.
 
 In many dimensions, vectors without structure lie close to every border. They
@@ -31,6 +32,14 @@ BLOCK_VECTORS = 1000
 MOST_PIVOTS = 256
 #: Pivots are chosen among this many vectors at most, those with the smallest hash of their id.
 PIVOT_SAMPLE = 4096
+#: Cells of more vectors are cut again, this many vectors of a cell in one piece of work.
+LARGE_CELL = 40_000
+PIECE_VECTORS = 20_000
+#: One vector in this many shows whether cutting a cell saves comparisons.
+TRIED = 16
+#: Rows of one cell meet what is known about the cell in this many tasks.
+SALTS = 32
+CELL = ["label", "dimensions", "cell"]
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -55,6 +64,86 @@ def _pivots(vectors: DataFrame, wanted: int, dimensions: int) -> np.ndarray:
     return units[chosen]
 
 
+def _visits(units: np.ndarray, pivots: np.ndarray, gaps: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, cell and whether it is the row's own cell, for each cell that a vector has to visit."""
+    if not len(pivots):
+        return np.arange(len(units)), np.zeros(len(units), dtype=np.int64), np.ones(len(units), dtype=bool)
+    near = units @ pivots.T
+    own, every = near.argmax(axis=1), np.arange(len(units))
+    border = near[every, own][:, None] - near
+    visits = (border <= reach * gaps[own] + 1e-12) & (np.arange(len(pivots)) < own[:, None])
+    visits[every, own] = True
+    row, cell = np.nonzero(visits)
+    return row, cell, cell == own[row]
+
+
+def _gaps(pivots: np.ndarray) -> np.ndarray:
+    """Distances between pivots."""
+    return np.sqrt(np.maximum(2 - 2 * (pivots @ pivots.T), 0.0))
+
+
+def _beside(placed: DataFrame, cells: DataFrame, how: str = "inner") -> DataFrame:
+    """Joins vectors with a table of cells, the vectors of one cell in many tasks."""
+    salted = cells.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return placed.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(SALTS)).cast("int")).join(salted, [*CELL, "salt"], how).drop("salt")
+
+
+def _sizes(placed: DataFrame) -> DataFrame:
+    return placed.groupBy(CELL).agg(F.count(F.lit(1)).alias("members"))
+
+
+def _cut_large_cells(placed: DataFrame, reach: float, work: str) -> DataFrame:
+    """``placed`` with its large cells cut into smaller ones, again and again while that halves the comparisons.
+
+    A cell's pivots are some of its own vectors, picked by a hash. They go along
+    with every piece of the cell, so no machine holds the pivots of all cells.
+    In each turn, one more bit of ``guest`` marks the vectors that only visit.
+    """
+    spark, columns = placed.sparkSession, placed.columns
+    finished, turn = None, 0
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "piece"):
+            bounds = group_bounds(table.column("piece").to_numpy())
+            for lo, hi in zip(bounds[:-1], bounds[1:]):
+                leading = int(table.column("pivot").slice(lo, hi - lo).to_numpy().sum())
+                units = _unit(_matrix(table.column("vector").slice(lo, hi - lo), table.column("dimensions")[int(lo)].as_py()))
+                gaps = _gaps(units[:leading])
+                for start in range(leading, hi - lo, BLOCK_VECTORS):
+                    rows = table.slice(lo + start, min(BLOCK_VECTORS, hi - lo - start)).select(columns)
+                    row, part, home = _visits(units[start : start + len(rows)], units[:leading], gaps, reach)
+                    yield from rows.take(pa.array(row)).append_column("part", pa.array(part)).append_column("home", pa.array(home)).to_batches()
+
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in placed.schema) + ", part bigint, home boolean"
+    while True:
+        folder = f"{work}/cut{turn}"
+        large = _beside(placed, _sizes(placed).where(F.col("members") > LARGE_CELL))
+        pieces = F.ceil(F.col("members") / PIECE_VECTORS)
+        wanted = F.least(F.lit(MOST_PIVOTS), F.ceil(F.col("members") / CELL_VECTORS))
+        picked = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1 << 40)) < wanted / F.col("members") * (1 << 40)
+        own = large.withColumn("deal", F.pmod(F.xxhash64("node", F.lit("deal")), pieces)).withColumn("pivot", F.lit(0))
+        pivots = large.where(picked).withColumn("deal", F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1))).withColumn("pivot", F.lit(1))
+        dealt = own.unionByName(pivots).withColumn("piece", F.xxhash64(*CELL, "deal")).select(*columns, "piece", "pivot")
+
+        def parts(rows: DataFrame) -> DataFrame:
+            return rows.repartition("piece").sortWithinPartitions("piece", F.desc("pivot"), "node").mapInArrow(cut, schema)
+
+        tried = parts(dealt.where((F.col("pivot") == 1) | (F.pmod(F.xxhash64("node", F.lit("try")), F.lit(TRIED)) == 0)))
+        counts = tried.groupBy(*CELL, "part").agg(F.count(F.lit(1)).cast("double").alias("n"), F.count_if("home").alias("own"))
+        saving = counts.groupBy(CELL).agg(F.sum(F.col("n") ** 2).alias("pairs"), F.sum("own").alias("members")).where(2 * F.col("pairs") < F.col("members") ** 2)
+        saving.select(CELL).write.parquet(f"{folder}/saving")
+        saving = spark.read.parquet(f"{folder}/saving")
+        kept = _beside(placed, saving, "left_anti").select(columns)
+        finished = kept if finished is None else finished.unionByName(kept)
+        if saving.isEmpty():
+            return finished
+        turn += 1
+        guest = F.col("guest") + F.when(F.col("home"), 0).otherwise(1 << turn).cast("long")
+        smaller = parts(_beside(dealt, saving).select(dealt.columns)).withColumn("guest", guest).withColumn("cell", F.xxhash64("cell", "part"))
+        smaller.select(columns).write.parquet(f"{folder}/placed")
+        placed = spark.read.parquet(f"{folder}/placed")
+
+
 def link_vectors(embeddings: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row for each row of ``embeddings``: vec_id, n_links, component_id and kept.
 
@@ -84,7 +173,7 @@ def link_vectors(embeddings: DataFrame, similarity: float = SIMILARITY) -> DataF
     main = largest.dimensions if largest else 0
     pivots = _pivots(vectors, min(MOST_PIVOTS, math.ceil(largest["count"] / CELL_VECTORS)), main) if largest else np.zeros((1, 1))
     reach = math.sqrt(1 - similarity**2) + 1e-9  # sine of the angle: how far from a border a vector can link across
-    gaps = np.linalg.norm(pivots[:, None] - pivots[None, :], axis=2)
+    gaps = _gaps(pivots)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,23 +182,18 @@ def link_vectors(embeddings: DataFrame, similarity: float = SIMILARITY) -> DataF
             home = np.ones(len(row), dtype=bool)
             same = np.flatnonzero(lengths == main)
             if len(same):
-                near = _unit(_matrix(batch.column("vector").take(pa.array(same)), main)) @ pivots.T
-                own = near.argmax(axis=1)
-                border = near[np.arange(len(same)), own][:, None] - near
-                visits = (border <= reach * gaps[own]) & (np.arange(len(pivots)) < own[:, None])
-                visits[np.arange(len(same)), own] = True
-                r, c = np.nonzero(visits)
-                row, cell, home = np.concatenate([row, same[r]]), np.concatenate([cell, c]), np.concatenate([home, c == own[r]])
-            yield pa.RecordBatch.from_arrays([*batch.take(pa.array(row)).columns, pa.array(cell), pa.array(home)], [*batch.schema.names, "cell", "home"])
+                r, c, own = _visits(_unit(_matrix(batch.column("vector").take(pa.array(same)), main)), pivots, gaps, reach)
+                row, cell, home = np.concatenate([row, same[r]]), np.concatenate([cell, c]), np.concatenate([home, own])
+            yield pa.RecordBatch.from_arrays([*batch.take(pa.array(row)).columns, pa.array(cell), pa.array((~home).astype(np.int64))], [*batch.schema.names, "cell", "guest"])
 
     label = vectors.schema["label"].dataType.simpleString()
-    kinds = f"node bigint, copies bigint, label {label}, dimensions int, vector array<double>, cell bigint, home boolean"
+    kinds = f"node bigint, copies bigint, label {label}, dimensions int, vector array<double>, cell bigint, guest bigint"
     vectors.select("node", "copies", "label", "dimensions", "vector").mapInArrow(place, kinds).write.parquet(f"{work}/placed")
     placed = spark.read.parquet(f"{work}/placed")
-    cell = ["label", "dimensions", "cell"]
-    sizes = placed.groupBy(cell).agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    members = placed.join(sizes, cell)
-    pieces = in_block_pairs(members, F.xxhash64(*cell), F.col("node"), F.ceil(F.col("members") / BLOCK_VECTORS))
+    if largest and largest["count"] > LARGE_CELL:
+        placed = _cut_large_cells(placed, reach, work)
+    members = _beside(placed, _sizes(placed).where("members > 1"))
+    pieces = in_block_pairs(members, F.xxhash64(*CELL), F.col("node"), F.ceil(F.col("members") / BLOCK_VECTORS))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "piece"):
@@ -118,8 +202,8 @@ def link_vectors(embeddings: DataFrame, similarity: float = SIMILARITY) -> DataF
             for lo, hi in zip(bounds[:-1], bounds[1:]):
                 group = table.slice(lo, hi - lo)
                 units = _unit(_matrix(group.column("vector"), group.column("dimensions")[0].as_py()))
-                home = group.column("home").to_numpy(zero_copy_only=False).astype(bool)
-                pairs = (units @ units.T >= similarity) & may_meet(group.column("side").to_numpy()) & (home[:, None] | home[None, :])
+                guest = group.column("guest").to_numpy()
+                pairs = (units @ units.T >= similarity) & may_meet(group.column("side").to_numpy()) & ((guest[:, None] & guest[None, :]) == 0)
                 both = pairs | pairs.T
                 linked, node = both.any(axis=1), group.column("node").to_numpy()
                 order = np.argsort(node, kind="stable")
@@ -129,7 +213,7 @@ def link_vectors(embeddings: DataFrame, similarity: float = SIMILARITY) -> DataF
                     held.append(values[linked])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in found], ["a", "b", "links"])
 
-    dealt = pieces.select("piece", "side", "home", "node", "copies", "dimensions", "vector").repartition("piece").sortWithinPartitions("piece")
+    dealt = pieces.select("piece", "side", "guest", "node", "copies", "dimensions", "vector").repartition("piece").sortWithinPartitions("piece")
     dealt.mapInArrow(link, "a bigint, b bigint, links bigint").write.parquet(f"{work}/links")
     links = spark.read.parquet(f"{work}/links")
     found = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links")).join(connected_components(links.select("a", "b")), "node", "left")

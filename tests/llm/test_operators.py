@@ -234,9 +234,10 @@ def test_short_items_and_items_with_two_known_runs_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in decontaminate.contaminated_documents(table, benchmark).collect()} == {(1, 1), (2, 2), (3, 3)}
 
 
-def test_vector_links_equal_a_comparison_of_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(vector_links, "CELL_VECTORS", 40)
-    monkeypatch.setattr(vector_links, "BLOCK_VECTORS", 30)
+@pytest.mark.parametrize("large", [10**6, 25])
+def test_vector_links_equal_a_comparison_of_all_pairs(spark, monkeypatch, large):
+    for name, value in {"CELL_VECTORS": 40 if large > 25 else 12, "BLOCK_VECTORS": 30, "MOST_PIVOTS": 4, "LARGE_CELL": large, "PIECE_VECTORS": 20, "TRIED": 1}.items():
+        monkeypatch.setattr(vector_links, name, value)
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(30, 6))
     vectors = [(centres[n % 30] + rng.normal(size=6) * 0.15).tolist() for n in range(300)]
@@ -258,6 +259,20 @@ def test_vector_links_equal_a_comparison_of_all_pairs(spark, monkeypatch):
     assert vector_links.link_vectors(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_large_cells_are_cut_while_that_saves_comparisons(spark, monkeypatch, tmp_path):
+    for name, value in {"CELL_VECTORS": 50, "LARGE_CELL": 200, "PIECE_VECTORS": 300}.items():
+        monkeypatch.setattr(vector_links, name, value)
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(12, 16))
+    grouped = centres[np.arange(2400) % 12] + rng.normal(size=(2400, 16)) * 0.05
+    schema = "node bigint, copies bigint, label int, dimensions int, vector array<double>, cell bigint, guest bigint"
+    for name, vectors, smaller in (("grouped", grouped, True), ("one direction", grouped[:1] + rng.normal(size=(900, 16)) * 0.01, False)):
+        placed = spark.createDataFrame([(n, 1, 0, 16, v.tolist(), 0, 0) for n, v in enumerate(vectors)], schema)
+        cells = vector_links._sizes(vector_links._cut_large_cells(placed, 0.3676, str(tmp_path / name))).collect()
+        sizes = sorted(c.members for c in cells)
+        assert (len(sizes) > 20 and sizes[-1] < 800) if smaller else sizes == [900], (name, sizes)
+
+
 def test_license_notices_in_other_spellings(spark, none):
     texts = ["Copyright 2020 Someone\nRELEASED UNDER THE MIT LICENCE", "prose\nLicensed under the Apache License -- version 2.0\nprose", "about the MIT License", None, "", "..."]
     found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
