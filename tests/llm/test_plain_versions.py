@@ -9,6 +9,7 @@ from collections import Counter
 
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shelfcast.llm import licenses, sharding, token_counts
 from shelfcast.llm.tokens import tokenizer_path
 
@@ -91,3 +92,9 @@ def test_shards_stay_whole_with_a_very_long_text(spark):
     assert len(alone) == 1 and found[found.doc_id.between(1, 50)].shard.nunique() == 1
     others = found[found.shard != alone.shard.iloc[0]].groupby("shard")["size"].sum()
     assert len(others) == 4 and all(sorted(s.slot) == list(range(len(s))) for _, s in found.groupby("shard"))
+
+
+def test_pipeline_of_an_empty_corpus_gives_no_rows(spark, tmp_path):
+    spark.createDataFrame([], "doc_id bigint, text string, lang string, source string, n_chars bigint").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, "one two three four five six seven eight")], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
