@@ -1,15 +1,16 @@
 """Near-duplicate embeddings: an exact join of vectors within an angle of each other.
 
-Pivots cut the vectors of each label into cells, one for each nearest pivot. A
-vector can only be within the angle of one behind the border to another cell if
-it lies that close to the border itself, by the triangle inequality; it visits
-those cells with a smaller number, so every pair meets in exactly one cell.
-Cells that are still large are cut again by pivots of their own, as long as that
-saves comparisons. Cells are joined independently, in pairs of blocks. Nothing is
-approximated: pivots decide where pairs are compared, never whether.
-
-In many dimensions, vectors without structure lie close to every border. They
-then visit nearly all cells, and the join compares most pairs of a label.
+The vectors of a label form one cell. Large cells are cut by pivots, one part for
+each nearest pivot, if a sample shows that this saves comparisons. A vector can only
+be within the angle of one behind the border to another part if it lies that close
+to the border itself, by the triangle inequality; it visits those parts with a
+smaller number, so every pair meets in exactly one cell. Cells are joined
+independently, in pairs of blocks. Nothing is approximated: pivots decide where
+pairs are compared, never whether.
+
+In many dimensions, vectors without structure lie close to every border. Their
+labels stay whole, and the join compares all pairs of a label. Blocks are large, so
+that a vector travels once for each ``BLOCK_VECTORS`` vectors of its cell.
 """
 
 from __future__ import annotations
@@ -22,23 +23,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import group_bounds, in_block_pairs, may_meet, smallest_reachable, whole_groups
+from shelfcast.llm.batches import SAME, SECOND, group_bounds, in_block_pairs, whole_groups
 from shelfcast.llm.components import connected_components
 from shelfcast.session import run_dir
 
 SIMILARITY = 0.93
 CELL_VECTORS = 2000
-BLOCK_VECTORS = 1000
 MOST_PIVOTS = 256
-#: Pivots are chosen among this many vectors at most, those with the smallest hash of their id.
-PIVOT_SAMPLE = 4096
-#: Cells of more vectors are cut again, this many vectors of a cell in one piece of work.
+#: Vectors of one block, of up to ``SHORT`` components; blocks of longer vectors have fewer.
+BLOCK_VECTORS = 200_000
+SHORT = 64
+#: Vectors of a block that are compared with as many others at once.
+TILE = 1024
+#: Cells of more vectors are cut, this many vectors of a cell in one piece of work.
 LARGE_CELL = 40_000
 PIECE_VECTORS = 20_000
 #: One vector in this many shows whether cutting a cell saves comparisons.
 TRIED = 16
-#: Rows of one cell meet what is known about the cell in this many tasks.
-SALTS = 32
+#: A cut may make this many copies of the vectors on average.
+MOST_COPIES = 4
+#: One more task compares vectors for so many pairs, or so many vectors.
+TASK_PAIRS, TASK_VECTORS = 50_000_000, 100_000
 CELL = ["label", "dimensions", "cell"]
 
 
@@ -53,17 +58,6 @@ def _matrix(column: pa.ChunkedArray | pa.ListArray, dimensions: int) -> np.ndarr
     return chunk.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dimensions)
 
 
-def _pivots(vectors: DataFrame, wanted: int, dimensions: int) -> np.ndarray:
-    """Vectors of a bounded sample that lie far apart, each the farthest from those before it."""
-    sample = vectors.where(F.col("dimensions") == dimensions).orderBy(F.xxhash64("node"), "node").limit(PIVOT_SAMPLE).select("vector").collect()
-    units = _unit(np.array([r.vector for r in sample], dtype=np.float64))
-    chosen, nearest = [0], units @ units[0]
-    while len(chosen) < min(wanted, len(units)) and nearest.min() < 1 - 1e-9:
-        chosen.append(int(nearest.argmin()))
-        nearest = np.maximum(nearest, units @ units[chosen[-1]])
-    return units[chosen]
-
-
 def _visits(units: np.ndarray, pivots: np.ndarray, gaps: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, cell and whether it is the row's own cell, for each cell that a vector has to visit."""
     if not len(pivots):
@@ -83,9 +77,8 @@ def _gaps(pivots: np.ndarray) -> np.ndarray:
 
 
 def _beside(placed: DataFrame, cells: DataFrame, how: str = "inner") -> DataFrame:
-    """Joins vectors with a table of cells, the vectors of one cell in many tasks."""
-    salted = cells.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return placed.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(SALTS)).cast("int")).join(salted, [*CELL, "salt"], how).drop("salt")
+    """Joins vectors with a table of large cells, which are few: one in ``LARGE_CELL`` vectors at most."""
+    return placed.join(F.broadcast(cells), CELL, how)
 
 
 def _sizes(placed: DataFrame) -> DataFrame:
@@ -109,8 +102,8 @@ def _cut_large_cells(placed: DataFrame, reach: float, work: str) -> DataFrame:
                 leading = int(table.column("pivot").slice(lo, hi - lo).to_numpy().sum())
                 units = _unit(_matrix(table.column("vector").slice(lo, hi - lo), table.column("dimensions")[int(lo)].as_py()))
                 gaps = _gaps(units[:leading])
-                for start in range(leading, hi - lo, BLOCK_VECTORS):
-                    rows = table.slice(lo + start, min(BLOCK_VECTORS, hi - lo - start)).select(columns)
+                for start in range(leading, hi - lo, TILE):
+                    rows = table.slice(lo + start, min(TILE, hi - lo - start)).select(columns)
                     row, part, home = _visits(units[start : start + len(rows)], units[:leading], gaps, reach)
                     yield from rows.take(pa.array(row)).append_column("part", pa.array(part)).append_column("home", pa.array(home)).to_batches()
 
@@ -130,7 +123,8 @@ def _cut_large_cells(placed: DataFrame, reach: float, work: str) -> DataFrame:
 
         tried = parts(dealt.where((F.col("pivot") == 1) | (F.pmod(F.xxhash64("node", F.lit("try")), F.lit(TRIED)) == 0)))
         counts = tried.groupBy(*CELL, "part").agg(F.count(F.lit(1)).cast("double").alias("n"), F.count_if("home").alias("own"))
-        saving = counts.groupBy(CELL).agg(F.sum(F.col("n") ** 2).alias("pairs"), F.sum("own").alias("members")).where(2 * F.col("pairs") < F.col("members") ** 2)
+        saving = counts.groupBy(CELL).agg(F.sum(F.col("n") ** 2).alias("pairs"), F.sum("n").alias("copies"), F.sum("own").alias("members"))
+        saving = saving.where((2 * F.col("pairs") < F.col("members") ** 2) & (F.col("copies") <= MOST_COPIES * F.col("members")))
         saving.select(CELL).write.parquet(f"{folder}/saving")
         saving = spark.read.parquet(f"{folder}/saving")
         kept = _beside(placed, saving, "left_anti").select(columns)
@@ -144,6 +138,48 @@ def _cut_large_cells(placed: DataFrame, reach: float, work: str) -> DataFrame:
         placed = spark.read.parquet(f"{folder}/placed")
 
 
+def _linked(vectors: np.ndarray, copies: np.ndarray, guest: np.ndarray, side: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each vector of a pair of blocks, sorted by ``side``, how many others it links to, and the first row that links reach.
+
+    Cosines are taken in single precision; those that its rounding leaves open
+    are taken again in double precision.
+    """
+    n, open_ = len(vectors), (vectors.shape[1] + 8) * 2.0**-23
+    first, within = int((side != SECOND).sum()), side[0] == SAME
+    unit = lambda rows: _unit(vectors[rows].astype(np.float64))
+    units = np.empty(vectors.shape, dtype=np.float32)
+    for start in range(0, n, TILE):
+        units[start : start + TILE] = unit(slice(start, start + TILE))
+    links, root = np.zeros(n), np.arange(n)
+    for top in range(0, first, TILE):
+        rows = units[top : min(top + TILE, first)]
+        for left in range(top if within else first, n, TILE):
+            near = (rows @ units[left : left + TILE].T).ravel()
+            pair = np.flatnonzero(near >= similarity - open_)
+            if not len(pair):
+                continue
+            near, (a, b) = near[pair], divmod(pair, min(TILE, n - left))
+            a, b, keep = a + top, b + left, near >= similarity
+            doubtful = np.flatnonzero(near <= similarity + open_)
+            for part in np.split(doubtful, range(TILE, len(doubtful), TILE)):
+                keep[part] = (unit(a[part]) * unit(b[part])).sum(axis=1) >= similarity
+            keep &= (guest[a] & guest[b]) == 0
+            if within:
+                keep &= a < b
+            a, b = a[keep], b[keep]
+            for x, other, start in ((a, b, top), (b, a, left)):
+                found = np.bincount(x - start, copies[other])
+                links[start : start + len(found)] += found
+            a, b = root[a], root[b]
+            while (a != b).any():
+                a, b = a[a != b], b[a != b]
+                np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+                while (root[root] != root).any():
+                    root = root[root]
+                a, b = root[a], root[b]
+    return links.astype(np.int64), root
+
+
 def link_vectors(embeddings: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row for each row of ``embeddings``: vec_id, n_links, component_id and kept.
 
@@ -158,62 +194,45 @@ def link_vectors(embeddings: DataFrame, similarity: float = SIMILARITY) -> DataF
     """
     spark = embeddings.sparkSession
     work = run_dir(spark, "vector-links")
+    kind = "array<float>" if embeddings.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
     usable = F.col("label").isNotNull() & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
-    embeddings.select(
-        F.col("vec_id").cast("long").alias("vec_id"), "label", F.when(usable, F.col("embedding").cast("array<double>")).alias("vector")
-    ).withColumn("vector_key", F.when(F.col("vector").isNotNull(), F.sha2(F.concat_ws(",", F.col("label").cast("string"), F.col("vector").cast("array<string>")), 256))).write.parquet(f"{work}/read")
-    read = spark.read.parquet(f"{work}/read")
+    key = F.unhex(F.sha2(F.concat_ws(",", F.col("label").cast("string"), F.col("vector").cast("array<string>")), 256))
+    read = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), "label", F.when(usable, F.col("embedding").cast(kind)).alias("vector"))
+    read = read.withColumn("vector_key", F.when(F.col("vector").isNotNull(), key))
     # Copies are compared once and weigh as many as they are.
     read.where("vector is not null").groupBy("vector_key").agg(
         F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("label").alias("label"), F.first("vector").alias("vector")
     ).withColumn("dimensions", F.size("vector")).write.parquet(f"{work}/vectors")
     vectors = spark.read.parquet(f"{work}/vectors")
 
-    largest = vectors.groupBy("label", "dimensions").count().orderBy(F.desc("count"), "dimensions").first()
-    main = largest.dimensions if largest else 0
-    pivots = _pivots(vectors, min(MOST_PIVOTS, math.ceil(largest["count"] / CELL_VECTORS)), main) if largest else np.zeros((1, 1))
-    reach = math.sqrt(1 - similarity**2) + 1e-9  # sine of the angle: how far from a border a vector can link across
-    gaps = _gaps(pivots)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = batch.column("dimensions").to_numpy()
-            row, cell = np.flatnonzero(lengths != main), np.zeros((lengths != main).sum(), dtype=np.int64)
-            home = np.ones(len(row), dtype=bool)
-            same = np.flatnonzero(lengths == main)
-            if len(same):
-                r, c, own = _visits(_unit(_matrix(batch.column("vector").take(pa.array(same)), main)), pivots, gaps, reach)
-                row, cell, home = np.concatenate([row, same[r]]), np.concatenate([cell, c]), np.concatenate([home, own])
-            yield pa.RecordBatch.from_arrays([*batch.take(pa.array(row)).columns, pa.array(cell), pa.array((~home).astype(np.int64))], [*batch.schema.names, "cell", "guest"])
-
-    label = vectors.schema["label"].dataType.simpleString()
-    kinds = f"node bigint, copies bigint, label {label}, dimensions int, vector array<double>, cell bigint, guest bigint"
-    vectors.select("node", "copies", "label", "dimensions", "vector").mapInArrow(place, kinds).write.parquet(f"{work}/placed")
-    placed = spark.read.parquet(f"{work}/placed")
-    if largest and largest["count"] > LARGE_CELL:
-        placed = _cut_large_cells(placed, reach, work)
-    members = _beside(placed, _sizes(placed).where("members > 1"))
-    pieces = in_block_pairs(members, F.xxhash64(*CELL), F.col("node"), F.ceil(F.col("members") / BLOCK_VECTORS))
+    placed = vectors.select("node", "copies", "label", "dimensions", "vector", F.lit(0).cast("long").alias("cell"), F.lit(0).cast("long").alias("guest"))
+    if not _sizes(placed).where(F.col("members") > LARGE_CELL).isEmpty():
+        placed = _cut_large_cells(placed, math.sqrt(1 - similarity**2) + 1e-9, work)  # sine of the angle: how far from a border a vector can link across
+    blocks = F.ceil(F.col("members") * F.greatest("dimensions", F.lit(SHORT)) / (BLOCK_VECTORS * SHORT))
+    sizes = _sizes(placed).withColumn("blocks", blocks)
+    work_load = sizes.agg(F.sum("members"), F.sum(F.col("members").cast("double") ** 2), F.sum(F.col("blocks") * (F.col("blocks") + 1))).first()
+    rows, pairs, n_pieces = (x or 0 for x in work_load)
+    tasks = 1 + int(max(rows / TASK_VECTORS, min(pairs / TASK_PAIRS, 2 * n_pieces)))
+    members = _beside(placed, sizes.where("blocks > 1").select(*CELL, "blocks"), "left")
+    pieces = in_block_pairs(members, F.xxhash64(*CELL), F.col("node"), F.coalesce("blocks", F.lit(1)))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "piece"):
             bounds = group_bounds(table.column("piece").to_numpy())
             found: list[list[np.ndarray]] = [[], [], []]
             for lo, hi in zip(bounds[:-1], bounds[1:]):
+                if hi - lo < 2:
+                    continue
                 group = table.slice(lo, hi - lo)
-                units = _unit(_matrix(group.column("vector"), group.column("dimensions")[0].as_py()))
-                guest = group.column("guest").to_numpy()
-                pairs = (units @ units.T >= similarity) & may_meet(group.column("side").to_numpy()) & ((guest[:, None] & guest[None, :]) == 0)
-                both = pairs | pairs.T
-                linked, node = both.any(axis=1), group.column("node").to_numpy()
-                order = np.argsort(node, kind="stable")
-                root = np.empty(len(node), dtype=np.int64)
-                root[order] = node[order][smallest_reachable(both[np.ix_(order, order)])]
-                for held, values in zip(found, (node, root, both @ group.column("copies").to_numpy())):
-                    held.append(values[linked])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in found], ["a", "b", "links"])
-
-    dealt = pieces.select("piece", "side", "guest", "node", "copies", "dimensions", "vector").repartition("piece").sortWithinPartitions("piece")
+                node, copies, guest, side = (group.column(c).to_numpy() for c in ("node", "copies", "guest", "side"))
+                vectors = group.column("vector").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(node), -1)
+                links, root = _linked(vectors, copies, guest, side, similarity)
+                for held, x in zip(found, (node, node[root], links)):
+                    held.append(x[links > 0])
+            if found[0]:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in found], ["a", "b", "links"])
+
+    dealt = pieces.select("piece", "side", "guest", "node", "copies", "vector").repartition(tasks, "piece").sortWithinPartitions("piece", "side", "node")
     dealt.mapInArrow(link, "a bigint, b bigint, links bigint").write.parquet(f"{work}/links")
     links = spark.read.parquet(f"{work}/links")
     found = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links")).join(connected_components(links.select("a", "b")), "node", "left")

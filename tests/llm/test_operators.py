@@ -259,6 +259,23 @@ def test_vector_links_equal_a_comparison_of_all_pairs(spark, monkeypatch, large)
     assert vector_links.link_vectors(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_vectors_without_structure_travel_once(spark, monkeypatch):
+    for name, value in {"CELL_VECTORS": 100, "LARGE_CELL": 500}.items():
+        monkeypatch.setattr(vector_links, name, value)
+    dealt, deal = [], vector_links.in_block_pairs
+    monkeypatch.setattr(vector_links, "in_block_pairs", lambda *given: dealt.append(deal(*given)) or dealt[0])
+    vectors = np.random.default_rng(6).normal(size=(1500, 64))
+    found = vector_links.link_vectors(spark.createDataFrame([(n, v.tolist(), 0) for n, v in enumerate(vectors)], "vec_id bigint, embedding array<float>, label int"))
+    assert found.where("kept").count() == dealt[0].count() == 1500
+
+
+def test_links_are_exact_close_to_the_limit(spark):
+    cosines = [0.93 + sign * 10.0**-k for k in range(5, 13) for sign in (-1, 1)]
+    rows = [(0, [1.0, 0.0], 0)] + [(n, [c, (1 - c * c) ** 0.5], 0) for n, c in enumerate(cosines, 1)]
+    found = vector_links.link_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int"))
+    assert found.where("vec_id = 0").first().n_links == 8
+
+
 def test_large_cells_are_cut_while_that_saves_comparisons(spark, monkeypatch, tmp_path):
     for name, value in {"CELL_VECTORS": 50, "LARGE_CELL": 200, "PIECE_VECTORS": 300}.items():
         monkeypatch.setattr(vector_links, name, value)
