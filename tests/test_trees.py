@@ -77,6 +77,20 @@ def test_weighted_batch_matches_separate_trees():
         assert np.allclose(mine, [_brute_predict(tree, r) for r in x[rows[tree_of == k]]])
 
 
+def test_many_trees_at_once_equal_trees_grown_alone():
+    rng = np.random.default_rng(8)
+    x, y = np.column_stack([rng.integers(0, 3, 80), np.full(80, 7), rng.integers(0, 40, (80, 2))]).astype(float), rng.poisson(9, 80).astype(float)
+    together = T.fit_forest(x, y, T.ForestParams(n_trees=12, max_depth=8), np.random.default_rng(2))(x)
+    draws, alone = np.random.default_rng(2).integers(0, 80, (12, 80)), np.zeros(80)
+    for drawn in draws:
+        weight = np.bincount(drawn, minlength=80).astype(float)
+        rows = np.flatnonzero(weight)
+        grown = T.grow_trees(np.ascontiguousarray(x.T), rows, weight[rows], y[rows], T.feature_orders(x[rows]), np.array([len(rows)]), 1, 8)
+        assert grown[0].max() < 4 and not (grown[0] == 1).any()  # a column of equal values never splits
+        alone += T.predict_trees(*grown[:3], 1, 8, x)[0]
+    assert np.allclose(together, alone / 12, rtol=1e-12)
+
+
 def test_forest_is_seeded_and_stays_in_training_range():
     rng = np.random.default_rng(0)
     x = rng.normal(size=(120, 5))
