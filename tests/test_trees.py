@@ -112,6 +112,14 @@ def test_boosting_error_never_rises_and_ends_below_std():
     assert path[-1] <= y.std()
 
 
+def test_series_boosted_together_get_the_predictions_they_get_alone():
+    rng = np.random.default_rng(5)
+    series = [(rng.normal(size=(n, 4)).round(1), rng.poisson(mean, n).astype(float), rng.normal(size=(7, 4))) for n, mean in ((90, 3), (1, 5), (40, 100_000), (60, 0))]
+    params = T.BoostingParams(n_stages=40)
+    for one, predicted in zip(series, T.boosting_predict_together(series, params)):
+        assert np.array_equal(predicted, T.boosting_predict(*one, params))
+
+
 def test_step_function_is_recovered():
     x = np.arange(60, dtype=float).reshape(-1, 1)
     y = np.where(x[:, 0] < 30, 10.0, 50.0)
