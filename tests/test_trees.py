@@ -91,6 +91,15 @@ def test_many_trees_at_once_equal_trees_grown_alone():
     assert np.allclose(together, alone / 12, rtol=1e-12)
 
 
+def test_whole_and_fractional_targets_grow_the_same_forest():
+    rng = np.random.default_rng(4)
+    x, y = rng.integers(0, 25, (90, 4)).astype(float), rng.integers(-9, 40, 90).astype(float)
+    whole, half = (T.forest_predict(x, target, x, T.ForestParams(n_trees=30), np.random.default_rng(6)) for target in (y, y / 2))
+    assert np.allclose(whole, 2 * half, rtol=1e-12) and whole.min() < 0
+    grown = T.grow_trees(x.T.copy(), np.arange(90), np.full(90, 3.0), y, T.feature_orders(x), np.array([90]), 1, 12)
+    assert np.allclose(grown[3], T.predict_trees(*grown[:3], 1, 12, x)[0]) and np.allclose(grown[3].sum(), y.sum())
+
+
 def test_forest_is_seeded_and_stays_in_training_range():
     rng = np.random.default_rng(0)
     x = rng.normal(size=(120, 5))
