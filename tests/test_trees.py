@@ -100,6 +100,16 @@ def test_whole_and_fractional_targets_grow_the_same_forest():
     assert np.allclose(grown[3], T.predict_trees(*grown[:3], 1, 12, x)[0]) and np.allclose(grown[3].sum(), y.sum())
 
 
+def test_features_that_repeat_the_cuts_of_earlier_ones_are_not_searched():
+    rng = np.random.default_rng(9)
+    weekday, noise = np.arange(70) % 7.0, rng.normal(size=70)
+    x = np.column_stack([weekday, weekday >= 5, noise, -noise, np.full(70, 3.0), noise > 0, weekday == 3])
+    assert T.needed_features(x.T.copy(), T.feature_orders(x)).tolist() == [0, 2, 3, 6]
+    y, forest = rng.poisson(9, 70).astype(float), T.ForestParams(n_trees=20)
+    few, many = (T.forest_predict(x[:, kept], y, x[:, kept], forest, np.random.default_rng(1)) for kept in ([0, 2, 3, 6], range(7)))
+    assert np.array_equal(few, many)
+
+
 def test_forest_is_seeded_and_stays_in_training_range():
     rng = np.random.default_rng(0)
     x = rng.normal(size=(120, 5))
