@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import features, panel, split
 from shelfcast.plans import forecasting, order_lines
 from shelfcast.sources.tables import read_table
+from tests.builders import sales_df, sales_rows
 
 
 def _plan(df) -> str:
@@ -48,3 +50,11 @@ def test_end_of_a_period_reaches_the_scan_and_its_start_does_not(spark, data_roo
     pushed = plan.split("PushedFilters: ")[1].split("\n")[0]
     assert "LessThanOrEqual(date,2025-03-31)" in pushed
     assert "GreaterThanOrEqual(date" not in pushed  # the first days still need their history
+
+
+def test_sorting_forecasts_never_fits_their_models_again(spark, tmp_path):
+    sales_df(spark, sales_rows("S", dt.date(2024, 1, 1), [i % 7 for i in range(60)])).write.parquet(f"{tmp_path}/daily_sales.parquet")
+    paired = forecasting.forecast_vs_actual(spark, str(tmp_path))
+    # A sort by ranges reads its input twice, once to find the ranges.
+    assert "Python" not in _plan(paired) and "InPandas" not in _plan(paired)
+    assert paired.count() == 4
