@@ -110,6 +110,17 @@ def test_features_that_repeat_the_cuts_of_earlier_ones_are_not_searched():
     assert np.array_equal(few, many)
 
 
+def test_branches_without_asked_rows_are_not_grown_and_change_nothing():
+    rng = np.random.default_rng(12)
+    x, y, asked = rng.normal(size=(90, 4)).round(1), rng.poisson(9, 90).astype(float), rng.normal(size=(5, 4))
+    forest = T.ForestParams(n_trees=25, max_depth=9)
+    whole, part = (T.fit_forest(x, y, forest, np.random.default_rng(3), *rows) for rows in ((), (asked,)))
+    for levels in (None, 0, 4, 9):
+        assert np.array_equal(whole(asked, levels), part(asked, levels))
+    tree = (x.T.copy(), np.arange(90), np.ones(90), y, T.feature_orders(x), np.array([90]), 1, 9)
+    assert (T.grow_trees(*tree, asked[:1].T)[0] >= 0).sum() <= 9 < (T.grow_trees(*tree)[0] >= 0).sum()
+
+
 def test_forest_is_seeded_and_stays_in_training_range():
     rng = np.random.default_rng(0)
     x = rng.normal(size=(120, 5))
