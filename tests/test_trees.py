@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,6 +151,15 @@ def test_series_boosted_together_get_the_predictions_they_get_alone():
         assert np.array_equal(predicted, T.boosting_predict(*one, params))
 
 
+def test_a_group_of_skus_is_boosted_in_one_go(monkeypatch):
+    sizes, together = [], T.boosting_predict_together
+    monkeypatch.setattr(T, "boosting_predict_together", lambda series, params: sizes.append(len(series)) or together(series, params))
+    days = pd.date_range("2024-01-01", periods=12)
+    rows = pd.concat([pd.DataFrame({"sku_id": f"S{k}", "date": days, "is_test": days > days[8], "target": np.arange(12.0) * k, "x": np.arange(12.0)}) for k in range(9)])
+    fit = T.grouped_fit_function(T.ForestParams(), T.BoostingParams(n_stages=3), ["boosted"], "forest", "boosted", ["x"])
+    assert len(fit(rows)) == 9 * 3 and sizes == [9]
+
+
 def test_step_function_is_recovered():
     x = np.arange(60, dtype=float).reshape(-1, 1)
     y = np.where(x[:, 0] < 30, 10.0, 50.0)
