@@ -45,6 +45,10 @@ def _brute_predict(node, row):
     return node[1]
 
 
+def _numbers(x):
+    return T.value_numbers(np.ascontiguousarray(x.T), T.feature_orders(x))
+
+
 @pytest.mark.parametrize("seed", range(8))
 def test_single_tree_matches_exhaustive_search(seed):
     rng = np.random.default_rng(seed)
@@ -52,7 +56,7 @@ def test_single_tree_matches_exhaustive_search(seed):
     x = np.round(rng.normal(size=(n, 3)), 1)
     y = rng.normal(size=n)
     depth = int(rng.integers(1, 5))
-    feat, thr, val, fitted = T.grow_trees(np.ascontiguousarray(x.T), np.arange(n), np.ones(n), y, T.feature_orders(x), np.array([n]), 1, depth)
+    feat, thr, val, fitted = T.grow_trees(_numbers(x), np.arange(n), np.ones(n), y, np.array([n]), 1, depth)
     tree = _brute_tree(x, y, np.ones(n), 0, depth)
     # Leaf values of the training rows do not depend on how exact ties between splits are broken.
     assert np.allclose(fitted, [_brute_predict(tree, r) for r in x])
@@ -67,10 +71,7 @@ def test_weighted_batch_matches_separate_trees():
     counts = np.stack([np.bincount(rng.integers(0, n, n), minlength=n) for _ in range(t)])
     drawn = counts > 0
     tree_of, rows = np.nonzero(drawn)
-    sample_of = (np.cumsum(drawn.ravel()) - 1).reshape(t, n)
-    orders = T.feature_orders(x)
-    arr = np.stack([sample_of[np.nonzero(drawn[:, orders[k]])[0], orders[k][np.nonzero(drawn[:, orders[k]])[1]]] for k in range(f)])
-    _, _, _, fitted = T.grow_trees(np.ascontiguousarray(x.T), rows, counts[drawn].astype(float), y[rows], arr, np.bincount(tree_of, minlength=t), t, 3)
+    _, _, _, fitted = T.grow_trees(_numbers(x), rows, counts[drawn].astype(float), y[rows], np.bincount(tree_of, minlength=t), t, 3)
     for k in range(t):
         keep = counts[k] > 0
         tree = _brute_tree(x[keep], y[keep], counts[k][keep].astype(float), 0, 3)
@@ -86,7 +87,7 @@ def test_many_trees_at_once_equal_trees_grown_alone():
     for drawn in draws:
         weight = np.bincount(drawn, minlength=80).astype(float)
         rows = np.flatnonzero(weight)
-        grown = T.grow_trees(np.ascontiguousarray(x.T), rows, weight[rows], y[rows], T.feature_orders(x[rows]), np.array([len(rows)]), 1, 8)
+        grown = T.grow_trees(_numbers(x), rows, weight[rows], y[rows], np.array([len(rows)]), 1, 8)
         assert grown[0].max() < 4 and not (grown[0] == 1).any()  # a column of equal values never splits
         alone += T.predict_trees(*grown[:3], 1, 8, x)[0]
     assert np.allclose(together, alone / 12, rtol=1e-12)
@@ -97,7 +98,7 @@ def test_whole_and_fractional_targets_grow_the_same_forest():
     x, y = rng.integers(0, 25, (90, 4)).astype(float), rng.integers(-9, 40, 90).astype(float)
     whole, half = (T.forest_predict(x, target, x, T.ForestParams(n_trees=30), np.random.default_rng(6)) for target in (y, y / 2))
     assert np.allclose(whole, 2 * half, rtol=1e-12) and whole.min() < 0
-    grown = T.grow_trees(x.T.copy(), np.arange(90), np.full(90, 3.0), y, T.feature_orders(x), np.array([90]), 1, 12)
+    grown = T.grow_trees(_numbers(x), np.arange(90), np.full(90, 3.0), y, np.array([90]), 1, 12)
     assert np.allclose(grown[3], T.predict_trees(*grown[:3], 1, 12, x)[0]) and np.allclose(grown[3].sum(), y.sum())
 
 
@@ -118,10 +119,25 @@ def test_branches_without_asked_rows_are_not_grown_and_change_nothing():
     whole, part = (T.fit_forest(x, y, forest, np.random.default_rng(3), *rows) for rows in ((), (asked,)))
     for levels in (None, 0, 4, 9):
         assert np.array_equal(whole(asked, levels), part(asked, levels))
-    tree = (x.T.copy(), np.arange(90), np.ones(90), y, T.feature_orders(x), np.array([90]), 1, 9)
+    tree = (_numbers(x), np.arange(90), np.ones(90), y, np.array([90]), 1, 9)
     assert (T.grow_trees(*tree, asked[:1].T)[0] >= 0).sum() <= 9 < (T.grow_trees(*tree)[0] >= 0).sum()
 
 
+def test_a_split_sums_only_its_smaller_child_anew(monkeypatch):
+    summed, sums = [], T._sums
+
+    def counted(*args):
+        both, add, *rest = sums(*args)
+        return both, lambda of, *more: summed.append(of.size) or add(of, *more), *rest
+
+    monkeypatch.setattr(T, "_sums", counted)
+    x = np.random.default_rng(7).permuted(np.tile(np.arange(60.0), (20, 1)), axis=1).T
+    y = 3.0 ** (x[:, 0] // 5)  # every split takes the few largest away
+    grown = T.grow_trees(_numbers(x), np.arange(60), np.ones(60), y, np.array([60]), 1, 8)
+    assert (grown[0] >= 0).sum() == 8 and np.allclose(grown[3][y > 81], y[y > 81])
+    assert sum(summed) < 3 * x.size
+
+
 def test_forest_is_seeded_and_stays_in_training_range():
     rng = np.random.default_rng(0)
     x = rng.normal(size=(120, 5))
